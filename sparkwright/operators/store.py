@@ -60,3 +60,16 @@ def write_next(df: DataFrame, folder: str) -> str:
     target = snapshot_path(folder, (numbers[-1] + 1) if numbers else 1)
     df.write.mode("errorifexists").parquet(target)
     return target
+
+
+def write_numbered(df: DataFrame, folder: str, number: int) -> str:
+    """Write ``df`` as snapshot ``number`` unless that snapshot is already
+    committed; an unfinished folder of the same number is this writer's own
+    failed attempt and is rewritten. Used by streaming batch writers, whose
+    batch ids are replayed after a restart."""
+    spark = df.sparkSession
+    target = snapshot_path(folder, number)
+    if number in finished_snapshots(spark, folder):
+        return target
+    df.write.mode("overwrite").parquet(target)
+    return target
