@@ -10,11 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators import layout, observe, sampling, store
-from sparkwright.operators.text import top_k_per_group
 from sparkwright.session import checkpoint_root, read_table, run_folder
 from sparkwright.sources.files import read_delimited, write_text_lines
 
@@ -70,20 +69,20 @@ def load_and_validate(raw: DataFrame, folder: str) -> LoadReport:
 
     The counts are observed during the two writes rather than by separate
     counting jobs."""
-    reasoned = raw.withColumn("reason", invalid_reason())
     q_obs = Observation("quarantine")
-    quarantine = reasoned.observe(
-        q_obs,
-        F.count(F.lit(1)).alias("n_read"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"),
-    ).where(F.col("reason").isNotNull())
+    c_obs = Observation("clean")
     quarantine_path = f"{folder}/quarantine"
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
-
     clean_path = f"{folder}/clean"
-    c_obs = Observation("clean")
-    clean = clean_ratings(raw).observe(c_obs, F.count(F.lit(1)).alias("n_clean"))
-    clean.write.mode("errorifexists").parquet(clean_path)
+    with observe.observing_session(raw) as bound:
+        reasoned = bound.withColumn("reason", invalid_reason())
+        quarantine = reasoned.observe(
+            q_obs,
+            F.count(F.lit(1)).alias("n_read"),
+            F.count_if(F.col("reason").isNotNull()).alias("n_quarantined"),
+        ).where(F.col("reason").isNotNull())
+        quarantine.write.mode("errorifexists").parquet(quarantine_path)
+        clean = clean_ratings(bound).observe(c_obs, F.count(F.lit(1)).alias("n_clean"))
+        clean.write.mode("errorifexists").parquet(clean_path)
 
     n_read = int(q_obs.get["n_read"])
     n_quarantined = int(q_obs.get["n_quarantined"])
@@ -163,17 +162,18 @@ ORDER BY ts DESC, user_id, movie_id, rating DESC NULLS LAST LIMIT 1
 
 
 def top_movies_by_count(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` movies with the most rows (ties by movie id), ranked."""
+    """The ``k`` movies with the most rows (ties by movie id), ranked.
+
+    Counting combines map-side; the cut is a distributed top-k (each task
+    keeps its best ``k``), and only those ``k`` rows are ranked."""
     counts = _ratings(spark, data_dir).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n")
     )
-    ranked = top_k_per_group(
-        counts.withColumn("__all", F.lit(0)),
-        ["__all"],
-        [F.col("n").desc(), F.col("movie_id").asc()],
-        k,
-    )
-    return ranked.select(F.col("rank").cast("int"), "movie_id", "n").orderBy("rank")
+    order = [F.col("n").desc(), F.col("movie_id").asc()]
+    top = counts.orderBy(*order).limit(k)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "movie_id", "n"
+    ).orderBy("rank")
 
 
 TOP_MOVIES_BY_COUNT_SQL = """
