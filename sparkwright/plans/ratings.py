@@ -48,9 +48,26 @@ def invalid_reason() -> Column:
     )
 
 
+def is_valid() -> Column:
+    """The validity rule as a conjunction of simple predicates, so the
+    comparisons reach the Parquet scan and skip row groups."""
+    rating, ts = F.col("rating"), F.col("ts")
+    r2 = rating.cast("double") * 2
+    return (
+        F.col("user_id").isNotNull()
+        & F.col("movie_id").isNotNull()
+        & rating.isNotNull()
+        & (rating >= 0.5)
+        & (rating <= 5.0)
+        & (r2 == F.floor(r2))
+        & ts.isNotNull()
+        & (ts > 0)
+    )
+
+
 def clean_ratings(raw: DataFrame) -> DataFrame:
     """Distinct valid rows (exact repeats collapse; re-ratings are kept)."""
-    return raw.where(invalid_reason().isNull()).distinct()
+    return raw.where(is_valid()).distinct()
 
 
 @dataclass
@@ -285,7 +302,7 @@ def merge_latest(store_folder: str, batch: DataFrame) -> DataFrame:
     it unchanged. Returns the latest-rating view of the new snapshot."""
     spark = batch.sparkSession
     versions = store.read_latest(spark, store_folder, RATING_SCHEMA)
-    incoming = batch.select(*RATING_COLUMNS).where(invalid_reason().isNull())
+    incoming = batch.select(*RATING_COLUMNS).where(is_valid())
     merged = versions.unionByName(incoming).distinct()
     path = store.write_next(merged, store_folder)
     return latest_per_key(spark.read.schema(RATING_SCHEMA).parquet(path))

@@ -53,3 +53,22 @@ def read_delimited(
 def write_json_lines(df: DataFrame, folder: str) -> None:
     """Write JSON lines to a new folder; fails if the folder exists."""
     df.write.mode("errorifexists").json(folder)
+
+
+def read_json_lines(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """JSON Lines files as a table. With ``schema`` the read is one pass;
+    without it Spark infers the union of the fields first (an extra pass), and
+    absent fields are null. Malformed lines land in ``_corrupt_record``."""
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(folder)
+
+
+def read_libsvm(spark: SparkSession, folder: str, num_features: int | None = None) -> DataFrame:
+    """LIBSVM files as ``label`` and sparse ``features`` (0-based slots).
+    Passing ``num_features`` skips the pass that finds the largest index."""
+    reader = spark.read.format("libsvm")
+    if num_features:
+        reader = reader.option("numFeatures", str(num_features))
+    return reader.load(folder)
