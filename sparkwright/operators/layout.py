@@ -69,9 +69,12 @@ def shard_profile(sharded: DataFrame, key: str, num_shards: int) -> DataFrame:
 
 
 def partition_profile(df: DataFrame, value_col: str) -> DataFrame:
-    """Rows and largest value of each in-memory partition of ``df``."""
+    """Rows, distinct values and largest value of each in-memory partition
+    of ``df`` (partitions without rows are absent)."""
     return df.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max(value_col).alias("max_value")
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(value_col).alias("n_values"),
+        F.max(value_col).alias("max_value"),
     )
 
 

@@ -171,7 +171,7 @@ def cross_validate_text(lines: DataFrame, model_path: str):
         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
         numFolds=2,
         seed=CV_SEED,
-        parallelism=2,
+        parallelism=6,
     )
     model = cv.fit(training)
     rows = [

@@ -371,6 +371,21 @@ def rebalance_ratings(
     )
 
 
+def movie_partition_profile(
+    spark: SparkSession, data_dir: str, num_partitions: int = 8
+) -> DataFrame:
+    """Skew diagnostic: hash-partition the ratings by movie into
+    ``num_partitions`` and report each partition's rows, distinct movies and
+    largest movie id, the load a movie-keyed shuffle puts on each task."""
+    parts = _ratings(spark, data_dir).repartition(num_partitions, "movie_id")
+    return layout.partition_profile(parts, "movie_id").select(
+        F.col("partition").cast("int"),
+        "n_rows",
+        F.col("n_values").alias("n_movies"),
+        F.col("max_value").alias("max_movie_id"),
+    )
+
+
 SAME_RATINGS_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings"
 
 

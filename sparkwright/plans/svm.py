@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.functions.stats import chi2_sf
 from sparkwright.operators import evaluation
 from sparkwright.session import read_table
 
@@ -175,15 +175,55 @@ FROM m ORDER BY f1 DESC, threshold DESC LIMIT 1
 def chi_square_features(rows: DataFrame) -> DataFrame:
     """Independence test of each slot (values as categories, absent = 0.0)
     against the label: ``slot``, ``statistic``, ``degrees_of_freedom``,
-    ``p_value``. Each slot's contingency table is counted in the cluster."""
-    vectors = _with_vectors(rows).where(F.col("features").isNotNull())
-    tests = ChiSquareTest.test(vectors, "features", "label", flatten=True)
-    return tests.select(
-        F.col("featureIndex").cast("int").alias("slot"),
-        F.col("statistic").cast("double").alias("statistic"),
-        F.col("degreesOfFreedom").cast("int").alias("degrees_of_freedom"),
-        F.col("pValue").cast("double").alias("p_value"),
+    ``p_value``, for every slot below the kind's size.
+
+    Counted from the sparse pairs: non-zero cells come from the stored pairs,
+    the zero cell of a (slot, label) is the label's line count minus that
+    slot's non-zero lines, so absent slots cost nothing. The statistic uses
+    sum((o - e)^2 / e) = N * sum(o^2 / (r c)) - N over the non-empty cells;
+    only the per-slot statistic reaches the p-value helper."""
+    spark = rows.sparkSession
+    lines = rows.select("label", "size", "indices", "values").cache()
+    labels = lines.groupBy("label").agg(F.count(F.lit(1)).alias("c"))
+    # One row per distinct label: a handful for a classification target.
+    label_totals = [(float(r["label"]), int(r["c"])) for r in labels.collect()]
+    n_labels = len(label_totals)
+    n_lines = sum(c for _, c in label_totals)
+    size = lines.agg(F.max("size")).first()[0] or 0
+    pairs = lines.select("label", F.inline(F.arrays_zip("indices", "values")))
+    nonzero = pairs.where(F.col("values") != 0.0).select(
+        F.col("indices").cast("int").alias("slot"), F.col("values").alias("v"), "label"
     )
+    nz_cells = nonzero.groupBy("slot", "v", "label").agg(F.count(F.lit(1)).alias("o"))
+    label_array = F.array(
+        *[F.struct(F.lit(lab).alias("label"), F.lit(c).cast("long").alias("c")) for lab, c in label_totals]
+    )
+    slot_labels = spark.range(size).select(
+        F.col("id").cast("int").alias("slot"), F.inline(label_array)
+    )
+    nz_per_label = nz_cells.groupBy("slot", "label").agg(F.sum("o").alias("nz"))
+    zero_cells = (
+        slot_labels.join(nz_per_label, ["slot", "label"], "left")
+        .select("slot", F.lit(0.0).alias("v"), "label", (F.col("c") - F.coalesce("nz", F.lit(0))).alias("o"))
+        .where(F.col("o") > 0)
+    )
+    cells = nz_cells.unionByName(zero_cells)
+    row_totals = cells.groupBy("slot", "v").agg(F.sum("o").alias("r"))
+    scored = cells.join(row_totals, ["slot", "v"]).join(F.broadcast(labels), "label")
+    per_slot = scored.groupBy("slot").agg(
+        F.sum(F.col("o").cast("double") ** 2 / (F.col("r") * F.col("c"))).alias("s"),
+        F.count_distinct("v").alias("n_values"),
+    )
+    stat = F.greatest(F.lit(n_lines) * F.col("s") - F.lit(n_lines), F.lit(0.0))
+    dof = ((F.col("n_values") - 1) * (n_labels - 1)).cast("int")
+    staged = per_slot.select("slot", stat.alias("statistic"), dof.alias("degrees_of_freedom"))
+    result = staged.select(
+        "slot",
+        F.when(F.col("degrees_of_freedom") > 0, F.col("statistic")).otherwise(0.0).alias("statistic"),
+        "degrees_of_freedom",
+        chi2_sf(F.col("statistic"), F.col("degrees_of_freedom")).alias("p_value"),
+    )
+    return result
 
 
 def svm_chi_square_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +316,7 @@ def train_validation_run(spark: SparkSession, data_dir: str):
         evaluator=RegressionEvaluator(metricName="rmse"),
         trainRatio=0.8,
         seed=12345,
-        parallelism=2,
+        parallelism=6,
     )
     model = tvs.fit(work)
     settings = []

@@ -120,3 +120,14 @@ def test_text_roundtrip_fails_on_bad_line(spark, scratch):
     with pytest.raises(Exception):
         read_delimited(spark, folder, ratings.RATING_SCHEMA, "::").collect()
     assert glob.glob(os.path.join(folder, "*.txt"))
+
+
+def test_movie_partition_profile_follows_hash_routing(spark, sf_dir):
+    out = {r["partition"]: r for r in ratings.movie_partition_profile(spark, sf_dir, 8).collect()}
+    raw = spark.read.parquet(f"{sf_dir}/ratings.parquet")
+    expected = raw.groupBy(F.pmod(F.hash("movie_id"), F.lit(8)).alias("p")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("movie_id").alias("m"), F.max("movie_id").alias("x")
+    ).collect()
+    assert {r["p"]: (r["n"], r["m"], r["x"]) for r in expected} == {
+        p: (r["n_rows"], r["n_movies"], r["max_movie_id"]) for p, r in out.items()
+    }

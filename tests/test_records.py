@@ -34,6 +34,7 @@ def test_record_jobs_match_sql(spark, data_root, folder, job, sql):
 
 
 def test_window_bounds_are_exclusive(spark):
+    # Made-up accounts for the test, on and around both bounds.
     rows = [
         (1, "a", "A", datetime(2018, 11, 2, 16, 0, 0)),
         (2, "b", "B", datetime(2018, 11, 2, 16, 0, 0, 1)),
