@@ -148,9 +148,6 @@ def text_classifier_train_score(spark: SparkSession, data_dir: str) -> DataFrame
     return train_save_score(lines, run_folder(spark, "text_model")).scored
 
 
-GRID = [(nf, reg) for nf in (10, 100, 1000) for reg in (0.1, 0.01)]
-
-
 def cross_validate_text(lines: DataFrame, model_path: str):
     """Two-fold cross-validation of the hashed feature count and the
     regularisation by area under ROC; the best setting is refitted on all
