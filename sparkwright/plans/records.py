@@ -9,19 +9,21 @@ DataFrame logic takes and returns tables; ``sources.jdbc`` and
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.functions.time import local_day_bounds
 from sparkwright.operators import layout
 from sparkwright.session import read_table, run_folder
 from sparkwright.sources import cells as cell_model
 from sparkwright.sources.files import write_json_lines
 
-# Accounts created strictly inside the local day 2018-11-03 at UTC+8.
-WINDOW_START = datetime(2018, 11, 2, 16, 0, 0, tzinfo=timezone.utc)
-WINDOW_END = datetime(2018, 11, 3, 16, 0, 0, tzinfo=timezone.utc)
+# The export window: the local day 2018-11-03 at UTC+8.
+WINDOW_DAY = "2018-11-03"
+WINDOW_UTC_OFFSET_HOURS = 8
+WINDOW_START, WINDOW_END = local_day_bounds(WINDOW_DAY, WINDOW_UTC_OFFSET_HOURS)
 
 # Profile columns taken from the wide-column table: output name -> cell.
 PROFILE_CELLS = {
@@ -45,13 +47,20 @@ def created_within(df: DataFrame, column: str, start: datetime, end: datetime) -
     return df.where((c > F.lit(start)) & (c < F.lit(end)))
 
 
-def account_window_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts created strictly inside 2018-11-03 (local time, UTC+8).
+def account_window_export(
+    spark: SparkSession,
+    data_dir: str,
+    day: str = WINDOW_DAY,
+    utc_offset_hours: float = WINDOW_UTC_OFFSET_HOURS,
+) -> DataFrame:
+    """Accounts created strictly inside one local day (by default 2018-11-03
+    at UTC+8).
 
     From a database use ``sources.jdbc.read_time_window`` with the same bounds:
     it reads the window over parallel, non-overlapping ranges."""
+    start, end = local_day_bounds(day, utc_offset_hours)
     accounts = read_table(spark, data_dir, "user_accounts")
-    return created_within(accounts, "create_time", WINDOW_START, WINDOW_END).select(
+    return created_within(accounts, "create_time", start, end).select(
         "user_id", "user_name", "name"
     )
 

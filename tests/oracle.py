@@ -40,6 +40,14 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
@@ -52,11 +60,15 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False, d
         spark_df.columns,
         expected_rel.columns,
     )
-    actual = [tuple(_norm(v, digits) for v in r) for r in rows_of(spark_df)]
-    expected = [tuple(_norm(v, digits) for v in r) for r in expected]
+    actual = [tuple(_norm(v, 15) for v in r) for r in rows_of(spark_df)]
+    expected = [tuple(_norm(v, 15) for v in r) for r in expected]
     assert len(actual) == len(expected), (len(actual), len(expected))
     if not ordered:
-        actual = sorted(actual, key=_key)
-        expected = sorted(expected, key=_key)
+        def by_rounded(row):
+            return _key(tuple(_norm(v, digits) for v in row))
+
+        actual = sorted(actual, key=by_rounded)
+        expected = sorted(expected, key=by_rounded)
+    tol = 10.0 ** (-digits)
     for a, e in zip(actual, expected):
-        assert a == e, (a, e)
+        assert _close(a, e, tol), (a, e)

@@ -88,3 +88,16 @@ def test_log_time_parsing_never_fails(spark):
     df = spark.createDataFrame(rows, "t string")
     got = [r[0] for r in df.select(F.unix_seconds(records.parse_log_time(F.col("t")))).collect()]
     assert got == [1706933106, 1706933106, None, None, None]
+
+
+def test_local_day_bounds_and_conversions(spark):
+    from sparkwright.functions.time import local_day_bounds, local_to_utc, utc_to_local
+
+    start, end = local_day_bounds("2018-11-03", 8)
+    assert (start.isoformat(), end.isoformat()) == ("2018-11-02T16:00:00+00:00", "2018-11-03T16:00:00+00:00")
+    df = spark.createDataFrame([("2018-11-03 00:00:00",)], "t string").select(F.to_timestamp("t").alias("t"))
+    row = df.select(
+        F.date_format(local_to_utc(F.col("t"), "+08:00"), "yyyy-MM-dd HH:mm:ss").alias("u"),
+        F.date_format(utc_to_local(F.col("t"), "+08:00"), "yyyy-MM-dd HH:mm:ss").alias("l"),
+    ).first()
+    assert (row["u"], row["l"]) == ("2018-11-02 16:00:00", "2018-11-03 08:00:00")
