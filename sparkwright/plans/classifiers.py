@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators.features import assemble, complete_rows
+from sparkwright.operators.sampling import keyed_split
 from sparkwright.plans.specimens import MEASUREMENTS, normalised_species
 from sparkwright.session import read_table, run_folder
 
@@ -59,9 +60,10 @@ def held_out_metrics(predictions: DataFrame) -> dict[str, float]:
 
 
 def fit_and_predict(rows: DataFrame, classifier, max_categories: int, seed: int = SPLIT_SEED):
-    """Split 70/30, fit indexers and ``classifier`` on the 70% and predict
+    """Split 70/30 (keyed on the specimen id, so repeated copies of a row
+    stay on one side), fit indexers and ``classifier`` on the 70% and predict
     the 30%. Returns (model, predictions)."""
-    train, test = rows.randomSplit([0.7, 0.3], seed=seed)
+    train, test = keyed_split(rows, ["specimen_id"], [0.7, 0.3], seed)
     train = train.cache()
     label_indexer = StringIndexer(inputCol="species", outputCol="label", handleInvalid="keep")
     feature_indexer = VectorIndexer(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.stats import chi2_sf
 from sparkwright.operators import evaluation
+from sparkwright.operators.sampling import keyed_split
 from sparkwright.session import read_table
 
 LINE_KEY = ["file_name", "line_no"]
@@ -281,7 +282,7 @@ def svm_tree_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_regression_run(spark: SparkSession, data_dir: str):
     """(held-out predictions, held-out RMSE) of the regression tree."""
     rows = regression_rows(spark, data_dir)
-    train, test = rows.randomSplit([0.7, 0.3], seed=SPLIT_SEED)
+    train, test = keyed_split(rows, LINE_KEY, [0.7, 0.3], SPLIT_SEED)
     model = DecisionTreeRegressor(maxDepth=5, seed=SPLIT_SEED).fit(train.cache())
     scored = model.transform(test).select(*LINE_KEY, "label", "prediction")
     rmse = RegressionEvaluator(metricName="rmse").evaluate(scored)
@@ -300,7 +301,7 @@ def train_validation_run(spark: SparkSession, data_dir: str):
     90% and score the held-out 10%. Returns (settings table, held-out
     predictions)."""
     rows = regression_rows(spark, data_dir)
-    work, held_out = rows.randomSplit([0.9, 0.1], seed=12345)
+    work, held_out = keyed_split(rows, LINE_KEY, [0.9, 0.1], 12345)
     work = work.cache()
     lr = LinearRegression(maxIter=10)
     grid = (

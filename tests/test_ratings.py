@@ -131,3 +131,18 @@ def test_movie_partition_profile_follows_hash_routing(spark, sf_dir):
     assert {r["p"]: (r["n"], r["m"], r["x"]) for r in expected} == {
         p: (r["n_rows"], r["n_movies"], r["max_movie_id"]) for p, r in out.items()
     }
+
+
+def test_keyed_split_is_disjoint_complete_and_stable(spark, sf_dir):
+    from sparkwright.operators.sampling import keyed_split
+    from sparkwright.plans.ratings import clean_ratings
+
+    clean = clean_ratings(spark.read.parquet(f"{sf_dir}/ratings.parquet"))
+    cols = ["user_id", "movie_id", "rating", "ts"]
+    train, test = keyed_split(clean, cols, [0.8, 0.2], 42)
+    n, a, b = clean.count(), train.count(), test.count()
+    assert a + b == n
+    assert train.join(test, cols).count() == 0
+    assert abs(b / n - 0.2) <= 4 * math.sqrt(0.16 / n)
+    again, _ = keyed_split(clean.repartition(3), cols, [0.8, 0.2], 42)
+    assert again.exceptAll(train).count() == 0 and train.exceptAll(again).count() == 0
