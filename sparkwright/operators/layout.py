@@ -82,3 +82,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the session's reliable checkpoint folder, so
     later steps read the stored result instead of recomputing its inputs."""
     return df.checkpoint(eager=True)
+
+
+def tag_partition(df: DataFrame, name_col: str, keep: Column | None = None) -> DataFrame:
+    """Rows (optionally only those matching ``keep``) with ``tagged`` =
+    ``[<partition>]<name>``, the in-memory partition each row sits in."""
+    rows = df.where(keep) if keep is not None else df
+    return rows.withColumn(
+        "tagged", F.format_string("[%d]%s", F.spark_partition_id(), F.col(name_col))
+    )
+
+
+def map_partitions(df: DataFrame, fn, schema: str) -> DataFrame:
+    """Apply a user function to whole partitions as Arrow record batches
+    (``fn`` takes and yields ``pyarrow.RecordBatch``); Python sees batches,
+    never single rows."""
+    return df.mapInArrow(fn, schema)

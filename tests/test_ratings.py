@@ -146,3 +146,21 @@ def test_keyed_split_is_disjoint_complete_and_stable(spark, sf_dir):
     assert abs(b / n - 0.2) <= 4 * math.sqrt(0.16 / n)
     again, _ = keyed_split(clean.repartition(3), cols, [0.8, 0.2], 42)
     assert again.exceptAll(train).count() == 0 and train.exceptAll(again).count() == 0
+
+
+def test_partition_helpers(spark):
+    import pyarrow.compute as pc
+
+    from sparkwright.operators.layout import map_partitions, tag_partition
+
+    df = spark.createDataFrame([(i, f"n{i}") for i in range(20)], "id long, name string").repartition(4)
+    tagged = tag_partition(df, "name", F.col("id") % 2 == 0).collect()
+    assert len(tagged) == 10
+    assert all(r["tagged"].startswith("[") and r["tagged"].endswith(r["name"]) for r in tagged)
+
+    def doubled(batches):
+        for b in batches:
+            yield b.set_column(0, "id", pc.multiply(b.column(0), 2))
+
+    out = map_partitions(df, doubled, "id long, name string")
+    assert sorted(r["id"] for r in out.collect()) == [2 * i for i in range(20)]
