@@ -139,3 +139,20 @@ def count_vocabulary_terms(
     return term_counts.join(F.broadcast(vocabulary), "term").select(
         *keep, "term_index", "term", "count"
     )
+
+
+def count_listed_terms(
+    spark, rows: DataFrame, terms: Column, keep: list[str], vocabulary: list[tuple[int, str]]
+) -> DataFrame:
+    """Per row and listed term present in it: ``term_index``, ``term`` and
+    ``count``. Each row's terms are first cut to the listed ones, so only
+    those are counted; the (index, term) list is a small broadcast side."""
+    listed = [t for _, t in vocabulary]
+    kept = F.filter(terms, lambda t: t.isin(*listed)) if listed else F.array().cast("array<string>")
+    counted = row_term_counts(rows, kept, keep)
+    listed_frame = spark.createDataFrame(
+        [(int(i), t) for i, t in vocabulary], "term_index int, term string"
+    )
+    return counted.join(F.broadcast(listed_frame), "term").select(
+        *keep, "term_index", "term", "count"
+    )

@@ -198,12 +198,17 @@ def vocab_count_vectorize(
     spark: SparkSession, data_dir: str, vocab_size: int = 3, min_df: int = 2
 ) -> DataFrame:
     """Learn the ``vocab_size`` most frequent terms found in at least
-    ``min_df`` lines and count them in each line."""
-    counts = ops.row_term_counts(
-        _lines(spark, data_dir), whitespace_terms("value"), LINE_KEY
-    )
-    vocabulary = ops.learn_vocabulary(counts, vocab_size, min_df)
-    return ops.count_vocabulary_terms(counts, vocabulary, LINE_KEY)
+    ``min_df`` lines and count them in each line.
+
+    The learned vocabulary has at most ``vocab_size`` terms, so it is brought
+    to the driver and the counting pass keeps only those terms of each line
+    before counting."""
+    lines = _lines(spark, data_dir)
+    counts = ops.row_term_counts(lines, whitespace_terms("value"), LINE_KEY)
+    vocabulary = [
+        (r["term_index"], r["term"]) for r in ops.learn_vocabulary(counts, vocab_size, min_df).collect()
+    ]
+    return ops.count_listed_terms(spark, lines, whitespace_terms("value"), LINE_KEY, vocabulary)
 
 
 VOCAB_COUNT_VECTORIZE_SQL = f"""
@@ -220,11 +225,11 @@ def fixed_vocab_counts(
 ) -> DataFrame:
     """Count, per line, the occurrences of a given vocabulary; other terms are
     ignored and lines without any of them give no rows."""
-    vocab = ops.vocabulary_frame(spark, vocabulary or DEFAULT_VOCABULARY)
-    counts = ops.row_term_counts(
-        _lines(spark, data_dir), whitespace_terms("value"), LINE_KEY
+    listed = list(enumerate(vocabulary or DEFAULT_VOCABULARY))
+    counted = ops.count_listed_terms(
+        spark, _lines(spark, data_dir), whitespace_terms("value"), LINE_KEY, listed
     )
-    return ops.count_vocabulary_terms(counts, vocab, LINE_KEY).drop("term")
+    return counted.drop("term")
 
 
 FIXED_VOCAB_COUNTS_SQL = f"""
