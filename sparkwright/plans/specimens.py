@@ -36,7 +36,6 @@ from sparkwright.operators.features import (
     as_array,
     assemble,
     complete_rows,
-    nan_to_null,
     present,
 )
 from sparkwright.session import read_table

@@ -16,7 +16,6 @@ from pyspark.sql.types import IntegerType
 
 from sparkwright.functions.text import (
     adjacent_pairs,
-    space_tokens,
     whitespace_terms,
     whitespace_tokens,
     word_char_tokens,
