@@ -81,7 +81,10 @@ def accounts_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         {
             "user_name": F.col("user_name"),
             "name": F.col("name"),
-            "create_time": F.date_format("create_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+            # Wall-clock time in UTC, whatever the session time zone.
+            "create_time": F.date_format(
+                F.convert_timezone(None, F.lit("UTC"), F.col("create_time")), "yyyy-MM-dd HH:mm:ss.SSSSSS"
+            ),
         },
     )
 
@@ -174,7 +177,8 @@ def parse_log_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` (UTC, 24-hour clock, ``T`` also accepted as the
     separator) to a timestamp; anything else gives null, never an error."""
     normalised = F.regexp_replace(text, "^(\\d{4}-\\d{2}-\\d{2})T", "$1 ")
-    return F.try_to_timestamp(normalised, F.lit("yyyy-MM-dd HH:mm:ss"))
+    # The offset is spelled out so the session time zone plays no part.
+    return F.try_to_timestamp(F.concat(normalised, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
 def syslog_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
