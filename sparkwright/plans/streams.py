@@ -61,6 +61,28 @@ FROM topic_records GROUP BY topic, partition
 """
 
 
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges missing from the ingested table per (topic, partition),
+    between its smallest and largest stored offset."""
+    paths = ingest_topic_records(spark, data_dir)
+    return ingest.offset_gaps(ingest.stored_records(spark, paths.table))
+
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+s AS (SELECT topic, partition, "offset" + 1 AS edge,
+             row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS i
+      FROM o WHERE ("offset" + 1) NOT IN (SELECT "offset" FROM o o2 WHERE o2.topic = o.topic AND o2.partition = o.partition)
+        AND "offset" < (SELECT max("offset") FROM o o3 WHERE o3.topic = o.topic AND o3.partition = o.partition)),
+e AS (SELECT topic, partition, "offset" AS gap_until,
+             row_number() OVER (PARTITION BY topic, partition ORDER BY "offset") AS i
+      FROM o WHERE ("offset" - 1) NOT IN (SELECT "offset" FROM o o2 WHERE o2.topic = o.topic AND o2.partition = o.partition)
+        AND "offset" > (SELECT min("offset") FROM o o3 WHERE o3.topic = o.topic AND o3.partition = o.partition))
+SELECT s.topic, s.partition, s.edge AS gap_from, e.gap_until, e.gap_until - s.edge AS n_missing
+FROM s JOIN e USING (topic, partition, i)
+"""
+
+
 def _counted(spark: SparkSession, data_dir: str, name: str, build, schema: str, transform=None) -> DataFrame:
     paths = ingest_topic_records(spark, data_dir)
     base = run_folder(spark, name)

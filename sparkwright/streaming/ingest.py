@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -135,3 +135,42 @@ def stored_stream(spark: SparkSession, table: str) -> DataFrame:
     """The ingested table read as a stream: each committed batch folder is
     picked up once, so downstream jobs see every record exactly once."""
     return spark.readStream.schema(STORED_SCHEMA).parquet(table)
+
+
+def offset_gaps(stored: DataFrame) -> DataFrame:
+    """Missing offset ranges per (topic, partition) between the smallest and
+    largest stored offset: ``gap_from`` (first missing), ``gap_until`` (next
+    present offset) and ``n_missing``.
+
+    Gap edges come from two anti-joins (an offset whose successor, or
+    predecessor, is not stored), so every record is handled by key; only the
+    edges, one pair per gap, are ranked within their partition to pair a
+    gap's start with its end."""
+    offs = stored.select("topic", "partition", "offset").distinct()
+    prv = offs.select("topic", "partition", (F.col("offset") + 1).alias("offset"))
+    bounds = offs.groupBy("topic", "partition").agg(
+        F.min("offset").alias("lo"), F.max("offset").alias("hi")
+    )
+    starts = (
+        offs.withColumn("offset", F.col("offset") + 1)
+        .join(offs, ["topic", "partition", "offset"], "left_anti")
+        .join(bounds, ["topic", "partition"])
+        .where(F.col("offset") <= F.col("hi"))
+        .select("topic", "partition", F.col("offset").alias("edge"))
+    )
+    ends = (
+        offs.join(prv, ["topic", "partition", "offset"], "left_anti")
+        .join(bounds, ["topic", "partition"])
+        .where(F.col("offset") > F.col("lo"))
+        .select("topic", "partition", F.col("offset").alias("edge"))
+    )
+    w = Window.partitionBy("topic", "partition").orderBy("edge")
+    s = starts.withColumn("i", F.row_number().over(w))
+    e = ends.withColumn("i", F.row_number().over(w)).withColumnRenamed("edge", "gap_until")
+    return s.join(e, ["topic", "partition", "i"]).select(
+        "topic",
+        "partition",
+        F.col("edge").alias("gap_from"),
+        "gap_until",
+        (F.col("gap_until") - F.col("edge")).alias("n_missing"),
+    )

@@ -99,3 +99,17 @@ def test_file_batches_count_each_file_once(spark, scratch):
             fh.write(text)
     got = {(r[0], r[1]): r[2] for r in streams.file_batch_word_count(spark, watch).collect()}
     assert got == {("a.txt", "x"): 2, ("a.txt", "y"): 1, ("a.txt", "z\r"): 1, ("b.txt", "y"): 1}
+
+
+def test_offset_gaps_on_made_up_offsets(spark):
+    # Made-up stored offsets for the test: gaps 3..4 and 8 in partition 0.
+    rows = [("t", 0, o) for o in (1, 2, 5, 6, 7, 9)] + [("t", 1, o) for o in (10, 11)]
+    stored = spark.createDataFrame(rows, "topic string, partition int, offset bigint")
+    got = sorted(tuple(r) for r in ingest.offset_gaps(stored).collect())
+    assert got == [("t", 0, 3, 5, 2), ("t", 0, 8, 9, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_offset_gaps_match_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same_rows(streams.topic_offset_gaps(spark, d), d, streams.TOPIC_OFFSET_GAPS_SQL)
