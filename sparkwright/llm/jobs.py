@@ -81,8 +81,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number of tokens of every document, under the pieces and scores of a
-    public SentencePiece vocabulary read as a unigram model."""
+    """Number of tokens of every document, with the pieces of a public
+    SentencePiece vocabulary read as a unigram model."""
     docs = read_table(spark, data_dir, "documents")
     return token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
 

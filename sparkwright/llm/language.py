@@ -17,14 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 8192
 WINDOW_CHARS = 4096
 #: Texts in one matrix product.
 BATCH_TEXTS = 256
-#: Documents per language to learn from, and how many of them are landmarks.
+#: Documents per language to learn from, about, and how many are landmarks.
 TRAINING_TEXTS = 1000
 LANDMARKS = 24
 RIDGE = 1e-3
@@ -86,39 +86,52 @@ def fit_language(
 ) -> LanguageModel:
     """Learn the languages that ``docs`` names.
 
-    At most ``TRAINING_TEXTS`` documents per language are used, chosen by a
-    hash of their ids; rows with a null id, text or language teach nothing."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    About ``TRAINING_TEXTS`` documents per language are used (all, if there are
+    fewer), chosen by a hash of their ids, one text per id. Rows with a null id,
+    text or language teach nothing."""
+    named = docs.where(F.col(id_col).isNotNull() & F.col(lang_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang")
+    )
+    sizes = named.groupBy(F.col("lang").alias("of")).count()
+    draw = F.shiftrightunsigned(F.xxhash64("id"), 1) / F.lit(2.0**63)
     chosen = (
-        docs.where(F.col(id_col).isNotNull() & F.col(lang_col).isNotNull())
-        .select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= TRAINING_TEXTS)
+        named.join(F.broadcast(sizes), F.col("lang") == F.col("of"))
+        .withColumn("place", draw * F.col("count"))
+        .where(F.col("place") < TRAINING_TEXTS)
+        .groupBy("id")
+        .agg(F.min("lang").alias("lang"), F.min("place").alias("place"))
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").where("text is not null")
 
+    kind = docs.schema[id_col].dataType.simpleString()
+
     def rows_of(batches: Iterator[pa.RecordBatch], landmarks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [presence(t) for t in batch.column(1).to_pylist()]
+            rows = [presence(t) for t in batch.column(2).to_pylist()]
             known = [k for k, row in enumerate(rows) if row is not None]
             vectors = [rows[k] if landmarks is None else landmarks @ rows[k] for k in known]
+            kept = pa.array(known, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).take(pa.array(known, pa.int64())),
+                    batch.column(0).take(kept),
+                    batch.column(1).take(kept),
                     pa.array([v.astype(np.float32).tobytes() for v in vectors], pa.binary()),
                 ],
-                names=["lang", "vector"],
+                names=["id", "lang", "vector"],
             )
 
     def gathered(rows: DataFrame, landmarks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         found = (
-            rows.select("lang", "text")
-            .mapInArrow(lambda b: rows_of(b, landmarks), "lang string, vector binary")
+            rows.select("id", "lang", "text")
+            .mapInArrow(lambda b: rows_of(b, landmarks), f"id {kind}, lang string, vector binary")
+            .groupBy("id", "lang")
+            .agg(F.min("vector").alias("vector"))
+            .orderBy("id")
             .toPandas()
         )
         width = SLOTS if landmarks is None else len(landmarks)
-        vectors = np.frombuffer(b"".join(found["vector"]), np.float32).reshape(-1, width)
+        vectors = np.frombuffer(b"".join(found["vector"]), np.float32).reshape(len(found), width)
         return found["lang"].to_numpy(), vectors
 
     _, landmarks = gathered(examples.where(F.col("place") <= LANDMARKS), None)

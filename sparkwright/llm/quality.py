@@ -163,7 +163,8 @@ def fit_quality(
 
     At most ``max_rows`` labelled ids are used, chosen by a hash of the id, so
     what is broadcast and gathered is bounded. Rows with a null id or label
-    teach nothing; an id labelled both ways counts with its mean, rounded."""
+    teach nothing; an id labelled both ways counts with its mean, rounded, and
+    of several texts with one id, one is used."""
     chosen = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("id"))
@@ -174,8 +175,9 @@ def fit_quality(
     examples = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         .join(F.broadcast(chosen), "id")
-        .select("label", statistics(F.col("text")).alias("found"))
-        .limit(2 * max_rows)
+        .select("id", "label", statistics(F.col("text")).alias("found"))
+        .groupBy("id")
+        .agg(F.first("label").alias("label"), F.min("found").alias("found"))
         .toPandas()
     )
     width = len(text_statistics(b""))

@@ -112,20 +112,19 @@ def close_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
     padded = np.zeros((64, -(-rows // 64) * 64), np.uint8)
     padded[:, :rows] = bits.T
     planes = np.packbits(padded, axis=1, bitorder="little").view(np.uint64)
-    flips = (np.uint64(0) - bits.T.astype(np.uint64))
+    flips = np.uint64(0) - bits.T.astype(np.uint64)
     row, word = (x.ravel() for x in np.indices((rows, planes.shape[1]), np.int32))
     # A pair is found from its lower row, so earlier words are not needed.
     ahead = word >= row // 64
     row, word = row[ahead], word[ahead]
-    counters = [np.zeros(len(row), np.uint64) for _ in range(radius.bit_length())]
+    counters = [np.zeros(len(row), np.uint64) for _ in range(max(1, radius.bit_length()))]
     over = np.zeros(len(row), np.uint64)
     for plane in range(0, 64, 2):
         one = planes[plane][word] ^ flips[plane][row]
         two = planes[plane + 1][word] ^ flips[plane + 1][row]
         half = counters[0] ^ one
-        carry = (counters[0] & one) | (half & two) if counters else one | two
-        if counters:
-            counters[0] = half ^ two
+        carry = (counters[0] & one) | (half & two)
+        counters[0] = half ^ two
         for k in range(1, len(counters)):
             counters[k], carry = counters[k] ^ carry, counters[k] & carry
         over |= carry

@@ -11,6 +11,7 @@ distinct word is counted once per worker.
 
 from __future__ import annotations
 
+import math
 from functools import lru_cache
 
 import ahocorasick
@@ -30,14 +31,19 @@ UNKNOWN_PENALTY = 10.0
 
 
 def vocabulary(path: str) -> dict[str, float]:
-    """Pieces and scores of a SentencePiece file, as stated there, without
-    control, unknown and byte pieces."""
+    """Pieces of a SentencePiece file, without control, unknown and byte pieces,
+    and their scores.
+
+    A unigram score is a log probability. The file lists pieces from frequent
+    to rare, so Zipf's law gives each one from its rank."""
     model = SentencePieceProcessor(model_file=path)
-    return {
-        model.id_to_piece(k): model.get_score(k)
+    pieces = [
+        model.id_to_piece(k)
         for k in range(model.get_piece_size())
         if not (model.is_control(k) or model.is_unknown(k) or model.is_byte(k))
-    }
+    ]
+    scale = math.log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
+    return {piece: -math.log(rank) - scale for rank, piece in enumerate(pieces, 1)}
 
 
 class PieceCounter:
