@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.tables import stored
-from sparkwright.llm.wordpieces import word_tokenizer
+from sparkwright.llm.wordpieces import WordTokenizer
 
 SEQUENCE_TOKENS = 2048
 #: Id that ends every document.
@@ -166,7 +166,7 @@ def pieces(
     """Pieces of the documents in ``batches`` (columns id and text), each with
     the CRC-32 of its ids and its number among this task's pieces of its
     length."""
-    tokenizer = word_tokenizer(tokenizer_path)
+    tokenizer = WordTokenizer(tokenizer_path)
     part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
     for batch in batches:
         done = 0

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkwright.llm.words import each_text
+
 #: Character classes counted in a text's UTF-8 bytes.
 BYTE_CLASSES = [
     b"abcdefghijklmnopqrstuvwxyz",
@@ -144,7 +146,7 @@ def statistics(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def describe(texts: pa.Array) -> pa.Array:
         return pa.array(
-            [text_statistics(t) for t in texts.cast(pa.binary()).to_pylist()],
+            [text_statistics(t) for t in each_text(texts)],
             pa.list_(pa.float64()),
         )
 
@@ -191,7 +193,7 @@ def quality_score(text: Column, model: BoostedTrees) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        found = [text_statistics(t) for t in texts.cast(pa.binary()).to_pylist()]
+        found = [text_statistics(t) for t in each_text(texts)]
         return pa.array(model.score(np.array(found).reshape(-1, len(BYTE_CLASSES) + 7)))
 
     return score(text)

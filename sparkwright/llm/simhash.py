@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.llm.components import connected_components
 from sparkwright.llm.tables import stored
+from sparkwright.llm.words import each_text
 
 #: Seed of the shingle hash.
 HASH_SEED = 42
@@ -71,7 +72,7 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
-        found = [text_fingerprint(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
+        found = [text_fingerprint(t, shingle_words) for t in each_text(texts)]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return simhash(text)

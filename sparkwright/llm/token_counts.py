@@ -6,13 +6,13 @@ character of a word, and dynamic programming carries the best score and its
 piece count from character to character. Ties go to the piece that begins
 first, and a character without a piece of its own costs ten more than the worst
 piece and counts one token per UTF-8 byte, as the tokenizer has it. Each
-distinct word is counted once per worker.
+distinct word is counted once per task.
 """
 
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -90,12 +90,6 @@ class PieceCounter:
         return np.concatenate(totals)
 
 
-@lru_cache(maxsize=1)
-def piece_counter(vocabulary_path: str) -> PieceCounter:
-    """The counter of a vocabulary file, kept with what it knows between tasks."""
-    return PieceCounter(vocabulary(vocabulary_path))
-
-
 def token_count(text: Column, vocabulary_path: str) -> Column:
     """Number of tokens of a text column under a SentencePiece file's pieces.
 
@@ -103,8 +97,10 @@ def token_count(text: Column, vocabulary_path: str) -> Column:
     no tokens."""
 
     @F.arrow_udf("long")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array(piece_counter(vocabulary_path).count_texts(texts))
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        counter = PieceCounter(vocabulary(vocabulary_path))
+        for texts in batches:
+            yield pa.array(counter.count_texts(texts))
 
     return count(text)
 

@@ -9,7 +9,6 @@ tokenizer, and the ids of a batch are then gathered with numpy.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,9 +70,3 @@ class WordTokenizer:
             where = np.repeat(first[which] - ends + counts, counts)
             where += np.arange(len(where))
             yield pool[where], np.concatenate(([0], ends))[text_ends]
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of ``path``, kept with what it knows between tasks."""
-    return WordTokenizer(path)

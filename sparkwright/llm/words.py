@@ -34,7 +34,7 @@ def distinct_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 class WordMemory:
-    """What a worker knows of words, in two generations.
+    """What a task knows of words, in two generations.
 
     ``learn`` maps new words to their values. Once the young generation is
     full the old one is forgotten, so frequent words stay and memory is
@@ -57,3 +57,9 @@ class WordMemory:
             self.young.update(self.learn([w for w in missing if w not in again]))
             found = list(map(self.young.get, words))
         return found
+
+
+def each_text(texts: pa.Array) -> Iterator[bytes | None]:
+    """The texts of a batch as UTF-8, one at a time, so that a batch of long
+    texts is not held twice."""
+    return (text.as_py() for text in texts.cast(pa.binary()))
