@@ -34,7 +34,7 @@ def whitespace_tokens(c: str | Column) -> Column:
     This is the ``Tokenizer`` rule of ``pyspark.ml``, as a SQL expression.
     """
     lowered = F.lower(_col(c))
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+\\z", "")
     return (
         F.when(lowered == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

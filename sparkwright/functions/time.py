@@ -27,16 +27,3 @@ def local_to_utc(local_ts: Column, utc_offset: str) -> Column:
 def utc_to_local(ts: Column, utc_offset: str) -> Column:
     """A UTC instant as wall-clock time at ``utc_offset``."""
     return F.from_utc_timestamp(ts, utc_offset)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    return F.unix_seconds(ts)
-
-
-def from_epoch_seconds(seconds: Column) -> Column:
-    return F.timestamp_seconds(seconds)
-
-
-def format_time(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text of a timestamp in the session time zone (24-hour clock)."""
-    return F.date_format(ts, pattern)

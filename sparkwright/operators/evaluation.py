@@ -92,7 +92,9 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     cum = running_totals_desc(counts, "score", ["pos", "neg"])
     # Segment at score t: fpr rises by neg/q while tpr goes from
     # (cum_pos - pos)/p to cum_pos/p.
-    area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))) / F.lit(2.0 * p * q)
+    width = F.col("neg").cast("double") / q
+    height = (2.0 * F.col("cum_pos") - F.col("pos")) / (2.0 * p)
+    area = F.sum(width * height)
     return cum.agg(area.cast("double").alias("auc"))
 
 

@@ -7,9 +7,30 @@ for ``coalesce``) does the work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.session import run_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder under ``spark.checkpoint.dir``.
+
+    Later steps read the stored rows, so a lost executor costs no more than
+    its own tasks, and Spark knows the table's size: small tables are
+    broadcast under the session's threshold, and joins of larger ones can be
+    split where a key is hot."""
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def report(spark: SparkSession, name: str, figures: dict[str, float]) -> DataFrame:
+    """Figures of a run as a stored table of ``figure`` and ``value``, in a
+    fresh folder beside the run's other tables."""
+    rows = [(figure, float(value)) for figure, value in figures.items()]
+    return stored(spark.createDataFrame(rows, "figure string, value double").coalesce(1), name)
+
 
 def compact_files(df: DataFrame, max_files: int, folder: str) -> DataFrame:
     """Rewrite ``df`` into at most ``max_files`` Parquet files without a

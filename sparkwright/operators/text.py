@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.arrays import explode_value_counts
 from sparkwright.functions.text import hashed_bucket, space_tokens
+from sparkwright.operators.layout import stored
 
 
 def word_counts(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -84,11 +85,14 @@ def tf_idf(rows: DataFrame, terms: Column, keep: list[str]) -> DataFrame:
 
     ``N`` counts every input row (rows without terms included); ``df`` is the
     number of rows containing the term. The document frequencies are joined
-    back on the term: adaptive execution broadcasts them when the vocabulary
-    turns out small and splits hot terms when it does not.
+    back on the term from a stored table: Spark broadcasts it when the
+    vocabulary is small, and otherwise can split a hot term over several tasks,
+    which it can't when an aggregation feeds the join directly.
     """
     counted = row_term_counts(rows, terms, keep, "term", "tf")
-    doc_freq = counted.groupBy("term").agg(F.count(F.lit(1)).alias("__df"))
+    doc_freq = stored(
+        counted.groupBy("term").agg(F.count(F.lit(1)).alias("__df")), "document-frequencies"
+    )
     n_rows = rows.select(F.count(F.lit(1))).scalar()
     return counted.join(doc_freq, "term").select(
         *keep,
@@ -121,26 +125,6 @@ def learn_vocabulary(
     )
 
 
-def vocabulary_frame(spark, vocabulary: list[str]) -> DataFrame:
-    """A given vocabulary as ``term_index``, ``term`` rows."""
-    return spark.createDataFrame(
-        [(i, t) for i, t in enumerate(vocabulary)], "term_index int, term string"
-    )
-
-
-def count_vocabulary_terms(
-    term_counts: DataFrame, vocabulary: DataFrame, keep: list[str]
-) -> DataFrame:
-    """Restrict per-row term counts to a bounded vocabulary.
-
-    The vocabulary is at most the size the caller asked for, so it is
-    broadcast and the large side is never shuffled.
-    """
-    return term_counts.join(F.broadcast(vocabulary), "term").select(
-        *keep, "term_index", "term", "count"
-    )
-
-
 def count_listed_terms(
     spark, rows: DataFrame, terms: Column, keep: list[str], vocabulary: list[tuple[int, str]]
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators.features import assemble, complete_rows
+from sparkwright.operators.layout import report
 from sparkwright.operators.sampling import keyed_split
 from sparkwright.plans.specimens import MEASUREMENTS, normalised_species
 from sparkwright.session import read_table, run_folder
@@ -34,6 +35,12 @@ class ClassifierRun:
     rules_path: str | None = None
 
 
+def reported(run: ClassifierRun, name: str) -> DataFrame:
+    """The run's predictions, once its held-out metrics are stored."""
+    report(run.predictions.sparkSession, name, run.metrics)
+    return run.predictions
+
+
 def labelled_rows(spark: SparkSession, data_dir: str, species: list[str] | None = None) -> DataFrame:
     """Complete rows with the normalised species, optionally restricted."""
     rows = complete_rows(read_table(spark, data_dir, "specimens"), MEASUREMENTS)
@@ -65,14 +72,17 @@ def fit_and_predict(rows: DataFrame, classifier, max_categories: int, seed: int
     the 30%. Returns (model, predictions)."""
     train, test = keyed_split(rows, ["specimen_id"], [0.7, 0.3], seed)
     train = train.cache()
-    label_indexer = StringIndexer(inputCol="species", outputCol="label", handleInvalid="keep")
+    # Labels are indexed on training rows alone: an index for unseen labels
+    # would give the model a class that no row has.
+    label_indexer = StringIndexer(inputCol="species", outputCol="label").fit(train)
     feature_indexer = VectorIndexer(
         inputCol="raw_features", outputCol="features", maxCategories=max_categories, handleInvalid="keep"
     )
-    stages = [label_indexer, feature_indexer, classifier.setLabelCol("label").setFeaturesCol("features")]
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[0].labels
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_species", labels=labels)
+    stages = [feature_indexer, classifier.setLabelCol("label").setFeaturesCol("features")]
+    model = Pipeline(stages=stages).fit(label_indexer.transform(train))
+    decoder = IndexToString(
+        inputCol="prediction", outputCol="predicted_species", labels=label_indexer.labels
+    )
     predictions = decoder.transform(model.transform(test))
     train.unpersist()
     return model, predictions
@@ -108,7 +118,7 @@ def vector_array(c: str):
 def species_logistic_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rubra/nivea rows with the decoded prediction and its
     probability."""
-    return logistic_species_run(spark, data_dir).predictions
+    return reported(logistic_species_run(spark, data_dir), "logistic-species-report")
 
 
 def tree_species_run(spark: SparkSession, data_dir: str) -> ClassifierRun:
@@ -122,7 +132,7 @@ def tree_species_run(spark: SparkSession, data_dir: str) -> ClassifierRun:
 
 def species_tree_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows with the decision tree's decoded prediction."""
-    return tree_species_run(spark, data_dir).predictions
+    return reported(tree_species_run(spark, data_dir), "tree-species-report")
 
 
 def forest_species_run(spark: SparkSession, data_dir: str) -> ClassifierRun:
@@ -137,7 +147,7 @@ def forest_species_run(spark: SparkSession, data_dir: str) -> ClassifierRun:
 
 def species_forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows with the random forest's decoded prediction."""
-    return forest_species_run(spark, data_dir).predictions
+    return reported(forest_species_run(spark, data_dir), "forest-species-report")
 
 
 def logistic_training_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.operators.layout import report, stored
 from sparkwright.session import read_table, run_folder
 
 LINE_KEY = ["file_name", "line_no"]
@@ -28,11 +29,16 @@ CV_SEED = 7
 def csv_fields(value: Column) -> Column:
     """Split on ',' with trailing empty fields dropped; an empty line is one
     empty field."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",")
+    return F.split(F.regexp_replace(value, ",+\\z", ""), ",", -1)
+
+
+#: A decimal number, without the type suffixes that a cast would accept.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _label_value(field: Column) -> Column:
-    return F.trim(field).try_cast("double")
+    text = F.regexp_replace(field, r"^\s+|\s+\z", "")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
 
 @dataclass
@@ -81,8 +87,12 @@ def parse_score_lines(lines: DataFrame) -> ParsedLines:
 
 
 def labeled_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good training lines as (id, text, label)."""
-    return parse_training_lines(read_table(spark, data_dir, "labeled_lines")).good
+    """Good training lines as (id, text, label). The rejected lines, with file
+    and line number, and their count are stored beside other runs' tables."""
+    parsed = parse_training_lines(read_table(spark, data_dir, "labeled_lines"))
+    rejected = stored(parsed.rejected, "rejected-training-lines")
+    report(spark, "labeled-lines-report", {"rejected_lines": rejected.count()})
+    return parsed.good
 
 
 LABELED_LINES_PARSE_SQL = """
@@ -133,8 +143,8 @@ def train_save_score(lines: DataFrame, model_path: str) -> TextModelRun:
     run = TextModelRun(
         scored=scored,
         model_path=model_path,
-        n_rejected_train=train.rejected.count(),
-        n_rejected_score=score.rejected.count(),
+        n_rejected_train=stored(train.rejected, "rejected-training-lines").count(),
+        n_rejected_score=stored(score.rejected, "rejected-score-lines").count(),
         train_accuracy=float(accuracy or 0.0),
     )
     training.unpersist()
@@ -145,7 +155,14 @@ def text_classifier_train_score(spark: SparkSession, data_dir: str) -> DataFrame
     """Probability and class of every good score line from a classifier
     trained, saved and reloaded in the same job."""
     lines = read_table(spark, data_dir, "labeled_lines")
-    return train_save_score(lines, run_folder(spark, "text_model")).scored
+    run = train_save_score(lines, run_folder(spark, "text_model"))
+    figures = {
+        "rejected_training_lines": run.n_rejected_train,
+        "rejected_score_lines": run.n_rejected_score,
+        "training_accuracy": run.train_accuracy,
+    }
+    report(spark, "text-classifier-report", figures)
+    return run.scored
 
 
 def cross_validate_text(lines: DataFrame, model_path: str):

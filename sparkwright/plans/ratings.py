@@ -8,8 +8,11 @@ before their shuffle, so a hot movie costs one partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,8 +120,15 @@ def load_and_validate(raw: DataFrame, folder: str) -> LoadReport:
 def ratings_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ratings table: valid rows with exact repeats collapsed, written
     (with a quarantine of invalid rows) and read back."""
-    report = load_and_validate(_ratings(spark, data_dir), run_folder(spark, "ratings_load"))
-    return spark.read.schema(RATING_SCHEMA).parquet(report.clean_path)
+    load = load_and_validate(_ratings(spark, data_dir), run_folder(spark, "ratings_load"))
+    figures = {
+        "rows_read": load.n_read,
+        "clean_rows": load.n_clean,
+        "repeated_rows": load.n_repeated,
+        "quarantined_rows": load.n_quarantined,
+    }
+    layout.report(spark, "ratings-load-report", figures)
+    return spark.read.schema(RATING_SCHEMA).parquet(load.clean_path)
 
 
 DUCK_VALID = """rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0
@@ -377,15 +387,38 @@ def movie_partition_profile(
     """Skew diagnostic: hash-partition the ratings by movie into
     ``num_partitions`` and report each partition's rows, distinct movies and
     largest movie id, the load a movie-keyed shuffle puts on each task."""
-    parts = _ratings(spark, data_dir).repartition(num_partitions, "movie_id")
-    return layout.partition_profile(parts, "movie_id").select(
-        F.col("partition").cast("int"),
-        "n_rows",
-        F.col("n_values").alias("n_movies"),
-        F.col("max_value").alias("max_movie_id"),
+    movies = _ratings(spark, data_dir).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    # Where a hash partitioning puts a key, without moving the rows there.
+    partition = F.pmod(F.hash("movie_id"), F.lit(num_partitions))
+    return movies.groupBy(partition.alias("partition")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count("movie_id").alias("n_movies"),
+        F.max("movie_id").alias("max_movie_id"),
     )
 
 
+def half_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ratings in whole half-stars, a batch at a time."""
+    for batch in batches:
+        stars = pc.multiply(pc.cast(batch.column("rating"), pa.float64()), 2.0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("user_id"), batch.column("movie_id"), pc.cast(pc.floor(stars), pa.int32())],
+            names=["user_id", "movie_id", "half_stars"],
+        )
+
+
+def ratings_half_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating counted in half-stars, by a function that is applied to
+    whole batches of rows."""
+    ratings = _ratings(spark, data_dir).select("user_id", "movie_id", "rating")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in ratings.schema.fields[:2])
+    return layout.map_partitions(ratings, half_stars, f"{kinds}, half_stars int")
+
+
+RATINGS_HALF_STARS_SQL = """
+SELECT user_id, movie_id, CAST(floor(CAST(rating AS DOUBLE) * 2) AS INTEGER) AS half_stars FROM ratings
+"""
+
 SAME_RATINGS_SQL = "SELECT user_id, movie_id, rating, ts FROM ratings"
 
 

@@ -26,6 +26,7 @@ from pyspark.ml.feature import (
     StandardScaler,
     StringIndexer,
     VectorSlicer,
+    VectorIndexer,
 )
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.stat import Correlation, Summarizer
@@ -38,6 +39,7 @@ from sparkwright.operators.features import (
     complete_rows,
     present,
 )
+from sparkwright.operators.layout import report
 from sparkwright.session import read_table
 
 MEASUREMENTS = ["length_a", "width_a", "length_b", "width_b"]
@@ -87,13 +89,32 @@ def assemble_report(spark: SparkSession, data_dir: str) -> AssembleReport:
 
 
 def specimen_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four measurements of each complete row as one feature list."""
+    """The four measurements of each complete row as one feature list. The
+    number of incomplete rows that were dropped is stored as a report."""
+    counts = assemble_report(spark, data_dir)
+    figures = {"complete_rows": counts.n_complete, "dropped_rows": counts.n_dropped}
+    report(spark, "specimen-assemble-report", figures)
     return assembled(spark, data_dir).select("specimen_id", "features")
 
 
 SPECIMEN_ASSEMBLE_SQL = f"SELECT specimen_id, {DUCK_FEATURES} AS features FROM {DUCK_COMPLETE}"
 
 
+def specimen_category_slots(spark: SparkSession, data_dir: str, max_values: int = 60) -> DataFrame:
+    """Measurements with at most ``max_values`` distinct values, which models
+    treat as categories: one row per measurement and value, with the value's
+    category index."""
+    model = VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=max_values).fit(
+        assembled(spark, data_dir)
+    )
+    rows = [
+        (MEASUREMENTS[slot], float(value), int(index))
+        for slot, values in model.categoryMaps.items()
+        for value, index in values.items()
+    ]
+    return spark.createDataFrame(rows, "measurement string, value double, category int")
+
+
 def specimen_sql_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derived columns written as a SQL statement, applied as a model stage."""
     stage = SQLTransformer(
@@ -110,14 +131,25 @@ SPECIMEN_SQL_TRANSFORM_SQL = (
 
 def specimen_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing measurements (null or NaN) replaced by the column mean."""
-    df = _specimens(spark, data_dir)
-    out_cols = [f"{c}__imputed" for c in MEASUREMENTS]
-    model = Imputer(inputCols=MEASUREMENTS, outputCols=out_cols, strategy="mean").fit(df)
-    return model.transform(df).select(
-        "specimen_id", *[F.col(o).alias(c) for c, o in zip(MEASUREMENTS, out_cols)], "species"
+    return impute_means(_specimens(spark, data_dir), MEASUREMENTS).select(
+        "specimen_id", *MEASUREMENTS, "species"
     )
 
 
+def impute_means(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with missing values (null or NaN) of ``columns`` replaced by the
+    column's mean; they are null in a column that has no value at all."""
+    counts = rows.agg(*[F.count_if(present(c)).alias(c) for c in columns]).first()
+    known = [c for c in columns if counts[c]]
+    filled = rows.withColumns({c: F.lit(None).cast("double") for c in columns if c not in known})
+    if not known:
+        return filled
+    out_cols = [f"{c}__imputed" for c in known]
+    model = Imputer(inputCols=known, outputCols=out_cols, strategy="mean").fit(filled)
+    imputed = model.transform(filled)
+    return imputed.withColumns({c: F.col(o) for c, o in zip(known, out_cols)}).drop(*out_cols)
+
+
 SPECIMEN_IMPUTE_SQL = (
     "SELECT specimen_id, "
     + ", ".join(
@@ -522,7 +554,9 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 2, seed: int =
 
 def specimen_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete row's k-means cluster (k = 2, seed 1) and its centre."""
-    return kmeans_clusters(spark, data_dir).assignments
+    clusters = kmeans_clusters(spark, data_dir)
+    report(spark, "kmeans-report", {"cost": clusters.cost})
+    return clusters.assignments
 
 
 def bisecting_clusters(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 1) -> ClusterResult:

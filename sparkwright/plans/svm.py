@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.stats import chi2_sf
 from sparkwright.operators import evaluation
+from sparkwright.operators.layout import report, stored
 from sparkwright.operators.sampling import keyed_split
 from sparkwright.session import read_table
 
@@ -28,7 +29,7 @@ SPLIT_SEED = 2024
 def parse_libsvm(lines: DataFrame) -> DataFrame:
     """``label``, ``indices`` (0-based), ``values`` and ``kind`` of each line;
     trailing spaces are ignored and a line without pairs has empty lists."""
-    tokens = F.split(F.regexp_replace(F.col("value"), " +$", ""), " ")
+    tokens = F.split(F.regexp_replace(F.col("value"), " +\\z", ""), " ")
     staged = lines.select(
         *LINE_KEY,
         F.substring_index(F.col("file_name"), "-", 1).alias("kind"),
@@ -49,7 +50,8 @@ def with_kind_size(parsed: DataFrame) -> DataFrame:
     sizes = parsed.groupBy("kind").agg(
         F.coalesce(F.max(F.array_max("indices")) + 1, F.lit(0)).cast("int").alias("size")
     )
-    return parsed.join(sizes, "kind")
+    # One row per kind of file.
+    return parsed.join(F.broadcast(sizes), "kind")
 
 
 def svm_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +278,9 @@ def svm_linear_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_tree_regress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of a depth-5 regression tree fitted on 70%."""
-    return tree_regression_run(spark, data_dir)[0]
+    scored, rmse = tree_regression_run(spark, data_dir)
+    report(spark, "tree-regression-report", {"held_out_rmse": rmse})
+    return scored
 
 
 def tree_regression_run(spark: SparkSession, data_dir: str):
@@ -335,5 +339,8 @@ def train_validation_run(spark: SparkSession, data_dir: str):
 
 
 def svm_train_validation_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation RMSE of each grid setting, the best one flagged."""
-    return train_validation_run(spark, data_dir)[0]
+    """Validation RMSE of each grid setting, the best one flagged. The best
+    model's predictions for the held-out lines are stored as a table."""
+    settings, scored = train_validation_run(spark, data_dir)
+    stored(scored, "tuned-regression-scores")
+    return settings

@@ -21,6 +21,7 @@ from sparkwright.functions.text import (
     word_char_tokens,
 )
 from sparkwright.operators import text as ops
+from sparkwright.operators.layout import stored
 from sparkwright.session import read_table
 from sparkwright.sources.files import read_text_folder
 
@@ -42,8 +43,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every space-separated token over all lines, most frequent
-    first (ties by word). Columns ``word``, ``n``."""
-    return ops.word_counts(_lines(spark, data_dir))
+    first (ties by word), stored as the job's output. Columns ``word``, ``n``."""
+    written = stored(ops.word_counts(_lines(spark, data_dir)), "word-counts")
+    return written.orderBy(F.col("n").desc(), F.col("word").asc())
 
 
 def word_count_job(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:

@@ -4,13 +4,11 @@ offset audit written beside it.
 Each micro-batch:
 
 1. drops copies within the batch (same topic, partition and offset);
-2. drops records already stored by earlier batches: the anti-join reads only
-   the stored rows of the batch's (topic, partition) pairs at or above the
-   batch's smallest offset there, so its cost follows the batch, not the
-   table;
+2. drops records already stored by earlier batches: the audits name the
+   batches whose offset ranges overlap this one's, and only those are read;
 3. writes the new records to ``<table>/batch=<id>`` and the audit of those
-   records to ``<audit>/batch=<id>``; a batch id whose folder is already
-   committed is skipped.
+   records to ``<audit>/batch=<id>``. A committed table folder is never written
+   again, since streams may have read it; a missing audit is made from it.
 
 Offsets and batch ids live in the query's checkpoint, so a restart replays an
 unfinished batch with the same id and the same records, and the result does
@@ -72,36 +70,53 @@ def ingest_batch(paths: IngestPaths):
         spark = batch.sparkSession
         target = f"{paths.table}/batch={batch_id}"
         audit_target = f"{paths.audit}/batch={batch_id}"
-        if _committed(spark, target) and _committed(spark, audit_target):
-            return
-        fresh = decode_records(batch).dropDuplicates(RECORD_KEY).persist()
-        if _exists(spark, paths.table):
-            lows = fresh.groupBy("topic", "partition").agg(F.min("offset").alias("__low"))
-            stored = (
-                spark.read.schema(STORED_SCHEMA).parquet(paths.table)
-                .where(F.col("batch") < batch_id)
-                # One row per (topic, partition) of the batch: small by construction.
-                .join(F.broadcast(lows), ["topic", "partition"])
-                .where(F.col("offset") >= F.col("__low"))
-                .select(*RECORD_KEY)
-            )
-            fresh_only = fresh.join(stored, RECORD_KEY, "left_anti")
-        else:
-            fresh_only = fresh
-        new = fresh_only.persist()
-        new.write.mode("overwrite").parquet(target)
-        audit = new.groupBy("topic", "partition").agg(
-            F.min("offset").alias("from_offset"),
-            (F.max("offset") + 1).alias("until_offset"),
-            F.count(F.lit(1)).alias("n_records"),
-        )
-        audit.write.mode("overwrite").parquet(audit_target)
-        new.unpersist()
-        fresh.unpersist()
+        if not _committed(spark, target):
+            store_new_records(batch, batch_id, paths, target)
+        if not _committed(spark, audit_target):
+            write_audit(spark, target, audit_target)
 
     return write
 
 
+def overlapping_batches(fresh: DataFrame, batch_id: int, audit: str) -> list[int]:
+    """Earlier batches that stored offsets within the ranges of ``fresh``. Log
+    offsets rise, so only those that redelivered records came from do."""
+    spark = fresh.sparkSession
+    ranges = fresh.groupBy("topic", "partition").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high")
+    )
+    overlap = (F.col("from_offset") <= F.col("high")) & (F.col("until_offset") > F.col("low"))
+    earlier = spark.read.schema(AUDIT_SCHEMA).parquet(audit).where(F.col("batch") < batch_id)
+    found = earlier.join(ranges, ["topic", "partition"]).where(overlap)
+    return [row["batch"] for row in found.select("batch").distinct().collect()]
+
+
+def store_new_records(batch: DataFrame, batch_id: int, paths: IngestPaths, target: str) -> None:
+    """Write the records of ``batch`` that no earlier batch has stored."""
+    spark = batch.sparkSession
+    fresh = decode_records(batch).dropDuplicates(RECORD_KEY).persist()
+    new = fresh
+    if _exists(spark, paths.audit):
+        earlier = overlapping_batches(fresh, batch_id, paths.audit)
+        if earlier:
+            stored = spark.read.schema(STORED_SCHEMA).parquet(paths.table)
+            known = stored.where(F.col("batch").isin(earlier)).select(*RECORD_KEY)
+            new = fresh.join(known, RECORD_KEY, "left_anti")
+    new.write.mode("overwrite").parquet(target)
+    fresh.unpersist()
+
+
+def write_audit(spark: SparkSession, target: str, audit_target: str) -> None:
+    """Write the offset ranges and record counts of one stored batch."""
+    stored = spark.read.schema(STORED_SCHEMA).parquet(target)
+    audit = stored.groupBy("topic", "partition").agg(
+        F.min("offset").alias("from_offset"),
+        (F.max("offset") + 1).alias("until_offset"),
+        F.count(F.lit(1)).alias("n_records"),
+    )
+    audit.write.mode("overwrite").parquet(audit_target)
+
+
 def run_ingest(records: DataFrame, paths: IngestPaths, available_now: bool = True):
     """Start the ingest of a record stream; with ``available_now`` it runs
     until every available record is stored, then stops."""

@@ -4,7 +4,9 @@ before its shuffle."""
 
 from __future__ import annotations
 
+from sparkwright.operators.text import word_counts
 from sparkwright.plans import ratings, records, text
+from sparkwright.session import read_table
 
 
 def _plan(df) -> str:
@@ -22,7 +24,7 @@ def test_window_bounds_reach_the_scan(spark, sf_dir):
 
 
 def test_word_count_reads_one_column_and_stays_in_the_jvm(spark, sf_dir):
-    plan = _plan(text.word_count(spark, sf_dir))
+    plan = _plan(word_counts(read_table(spark, sf_dir, "text_lines")))
     assert "ReadSchema: struct<value:string>" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 

@@ -113,3 +113,43 @@ def test_offset_gaps_on_made_up_offsets(spark):
 def test_offset_gaps_match_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same_rows(streams.topic_offset_gaps(spark, d), d, streams.TOPIC_OFFSET_GAPS_SQL)
+
+
+def test_replay_after_a_lost_audit_counts_nothing_twice(spark, sf_dir, scratch):
+    paths = ingest.IngestPaths(*(os.path.join(scratch, n) for n in ("table", "audit", "ck")))
+    batch = spark.read.parquet(f"{sf_dir}/topic_records.parquet")
+    ingest.store_new_records(batch, 0, paths, f"{paths.table}/batch=0")
+
+    def read_on() -> int:
+        query = (
+            ingest.stored_stream(spark, paths.table)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{scratch}/reader")
+            .trigger(availableNow=True)
+            .start(f"{scratch}/seen")
+        )
+        query.awaitTermination()
+        return spark.read.parquet(f"{scratch}/seen").count()
+
+    seen = read_on()
+    # The job stopped before it wrote the audit; the batch is replayed.
+    ingest.ingest_batch(paths)(batch, 0)
+    assert read_on() == seen == batch.select(*ingest.RECORD_KEY).distinct().count()
+    assert ingest.merged_audit(spark, paths.audit).agg(F.sum("n_records")).first()[0] == seen
+
+
+def test_redelivered_records_are_looked_up_in_their_batches_only(spark, scratch):
+    # Made-up offsets: the third batch repeats records of the second.
+    paths = ingest.IngestPaths(*(os.path.join(scratch, n) for n in ("table", "audit", "ck")))
+
+    def offsets(*found):
+        return spark.createDataFrame([(k,) for k in found], "offset long").selectExpr(
+            "cast(null as binary) key", "cast('v' as binary) value", "'t' topic", "0 partition", "offset",
+            "timestamp'2024-05-01' timestamp",
+        )
+
+    for number, found in enumerate([(0, 1, 2), (3, 4, 5), (4, 5, 6)]):
+        ingest.ingest_batch(paths)(offsets(*found), number)
+    fresh = ingest.decode_records(offsets(4, 5, 6))
+    assert ingest.overlapping_batches(fresh, 2, paths.audit) == [1]
+    assert sorted(r.offset for r in ingest.stored_records(spark, paths.table).collect()) == list(range(7))
