@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm.tables import WORD, stored
+from sparkwright.llm.tables import WORD
+from sparkwright.operators.layout import stored
 
 #: A document with more than one part in so many of its source's words is
 #: chosen on its own; a source has fewer of them than this.
