@@ -45,7 +45,8 @@ class WordTokenizer:
         known: dict[str, bytes] = {}
         plain = [w for w in words if w.isalpha()]
         groups = [plain[k : k + CALL_WORDS] for k in range(0, len(plain), CALL_WORDS)]
-        for group, ids in zip(groups, self.encode_texts([" ".join(g) for g in groups])):
+        for group in groups:
+            (ids,) = self.encode_texts([" ".join(group)])
             ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
             if len(ends) == len(group):
                 data = ids.tobytes()

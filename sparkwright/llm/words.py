@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text split at a time, but for a single text longer than that.
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_000_000
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
@@ -40,7 +40,7 @@ class WordMemory:
     full the old one is forgotten, so frequent words stay and memory is
     bounded."""
 
-    def __init__(self, learn: Callable[[list[str]], dict], words: int = 200_000):
+    def __init__(self, learn: Callable[[list[str]], dict], words: int = 100_000):
         self.learn, self.words = learn, words
         self.young: dict = {}
         self.old: dict = {}
