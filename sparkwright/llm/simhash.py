@@ -297,4 +297,5 @@ def drop_near_duplicates(
         narrow.join(groups, "fingerprint").groupBy("group_print").agg(first).select("first.place"),
         "kept-rows",
     )
-    return rows.join(kept, "place", "leftsemi").select("row.*")
+    # Of one size class with the rows themselves, so never broadcast.
+    return rows.join(kept.hint("merge"), "place", "leftsemi").select("row.*")
