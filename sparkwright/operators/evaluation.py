@@ -1,11 +1,10 @@
 """Binary-score evaluation (ROC curve, exact area under it, best-F1
 threshold) from running totals over the distinct scores.
 
-The running totals are distributed: distinct scores are cut into ranges of
-about equal size at approximate quantiles, each range is summed and
-accumulated on its own, and a range's starting offset is the total of the
-ranges above it (a table with one row per range, broadcast). No step sorts
-all scores in one task.
+The running totals are distributed: distinct scores are dealt into sorted
+ranges, as many as their number calls for, each range is accumulated on its
+own, and a range's starting offset is the total of the ranges above it (a
+table with one row per range, broadcast). No step sorts all scores in one task.
 """
 
 from __future__ import annotations
@@ -13,21 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+from sparkwright.operators.layout import stored
+
+#: Distinct scores in a range, about.
+RANGE_ROWS = 500_000
 
 
 def running_totals_desc(
-    df: DataFrame, order_col: str, sum_cols: list[str], num_ranges: int = DEFAULT_RANGES
+    df: DataFrame, order_col: str, sum_cols: list[str], range_rows: int = RANGE_ROWS
 ) -> DataFrame:
-    """For each row (one per distinct ``order_col``), the sums of ``sum_cols``
-    over all rows with ``order_col`` greater than or equal to its own, in
-    columns ``cum_<name>``."""
-    probs = [i / num_ranges for i in range(1, num_ranges)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if num_ranges > 1 else []
-    rng = F.lit(0)
-    for i, cut in enumerate(cuts):
-        rng = F.when(F.col(order_col) > F.lit(cut), F.lit(i + 1)).otherwise(rng)
-    staged = df.withColumn("__range", rng)
+    """For each row of a stored table (one per distinct ``order_col``), the
+    sums of ``sum_cols`` over all rows with ``order_col`` greater than or equal
+    to its own, in columns ``cum_<name>``."""
+    num_ranges = max(1, -(-df.count() // range_rows))
+    ranged = df.repartitionByRange(num_ranges, order_col)
+    # Stored, so that both uses below see the same ranges.
+    staged = stored(ranged.withColumn("__range", F.spark_partition_id()), "score-ranges")
     range_totals = staged.groupBy("__range").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
     above = Window.orderBy(F.col("__range").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = range_totals.select(
@@ -49,11 +49,13 @@ def running_totals_desc(
 
 
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Positives and negatives per distinct score (label 1 is positive)."""
-    return scored.groupBy(F.col(score).alias("score")).agg(
+    """Positives and negatives per distinct score (label 1 is positive), stored
+    so that the scores are computed once."""
+    counts = scored.groupBy(F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label) != 1).cast("long").alias("neg"),
     )
+    return stored(counts, "score-counts")
 
 
 def _class_totals(counts: DataFrame):

@@ -54,20 +54,14 @@ def threshold_shard(key: Column, num_shards: int) -> Column:
     return F.when(key > 1, F.lit(num_shards - 1)).otherwise(F.lit(0)).cast("int")
 
 
-def write_sharded(
-    df: DataFrame, shard: Column, folder: str, spread_col: str, files_per_shard: int = 4
-) -> DataFrame:
+def write_sharded(df: DataFrame, shard: Column, folder: str) -> DataFrame:
     """Write ``df`` partitioned on disk by ``shard`` (one folder per shard).
 
-    Rows are clustered by shard and a hash of ``spread_col`` before the write,
-    so a shard that receives most rows is still written by
-    ``files_per_shard`` tasks. Returns the written table with its ``shard``
-    column."""
-    staged = df.withColumn("shard", shard)
-    spread = F.pmod(F.hash(F.col(spread_col)), F.lit(files_per_shard))
-    staged.repartition("shard", spread).write.mode("errorifexists").partitionBy(
-        "shard"
-    ).parquet(folder)
+    The rebalance hint gathers each shard's rows, and adaptive execution cuts
+    a large shard into as many writers as its size calls for. Returns the
+    written table with its ``shard`` column."""
+    staged = df.withColumn("shard", shard).hint("rebalance", "shard")
+    staged.write.mode("errorifexists").partitionBy("shard").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 

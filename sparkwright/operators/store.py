@@ -1,13 +1,15 @@
 """A keyed table kept as immutable snapshots on a shared file system.
 
-Each merge writes a complete new snapshot folder (``snapshot-000001``, ...)
-and never rewrites an existing one, so a failed or retried merge leaves the
-previous snapshot intact and readers always see a finished table.
+Each write adds a snapshot folder (``snapshot-000001``, ...) and never rewrites
+a finished one, so a failed or retried write leaves the earlier ones intact. A
+snapshot holds either the complete table (``read_latest``) or only the rows that
+changed (``read_newest_rows``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "snapshot-"
 
@@ -51,6 +53,20 @@ def read_latest(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(snapshot_path(folder, numbers[-1]))
 
 
+def read_newest_rows(
+    spark: SparkSession, folder: str, schema: str, keys: list[str]
+) -> DataFrame:
+    """Each key's row from the newest finished snapshot that holds the key, or
+    an empty table of ``schema``."""
+    paths = [snapshot_path(folder, number) for number in finished_snapshots(spark, folder)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    number = F.regexp_extract("_metadata.file_path", SNAPSHOT_PREFIX + r"(\d+)/[^/]*$", 1)
+    newest = F.max_by(F.struct(*rows.columns), number.cast("long"))
+    return rows.groupBy(*keys).agg(newest.alias("row")).select("row.*")
+
+
 def write_next(df: DataFrame, folder: str) -> str:
     """Write ``df`` as the next snapshot and return its path.
 

@@ -109,7 +109,6 @@ def shard_route_profile(spark: SparkSession, data_dir: str, num_shards: int = 4)
         accounts,
         layout.threshold_shard(F.col("user_id"), num_shards),
         run_folder(spark, "accounts_sharded"),
-        spread_col="user_id",
     )
     return layout.shard_profile(written, "user_id", num_shards)
 

@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.operators import store
 from sparkwright.session import run_folder
 from sparkwright.streaming import ingest, wordcount
 from sparkwright.streaming.sources import file_records, text_files
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
+WINDOW_KEY = ["window_start", "word"]
 
 
 def ingest_topic_records(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
@@ -83,18 +85,31 @@ FROM s JOIN e USING (topic, partition, i)
 """
 
 
-def _counted(spark: SparkSession, data_dir: str, name: str, build, schema: str, transform=None) -> DataFrame:
+def _counted(
+    spark: SparkSession, data_dir: str, name: str, build, schema: str, keys: list[str] | None = None
+) -> DataFrame:
+    """Result of a counting stream. With ``keys``, each batch stores only the
+    rows it changed."""
     paths = ingest_topic_records(spark, data_dir)
     base = run_folder(spark, name)
+    snapshots = f"{base}/snapshots"
     aggregated = build(ingest.stored_stream(spark, paths.table))
-    wordcount.run_to_snapshots(aggregated, f"{base}/snapshots", f"{base}/checkpoint", transform)
-    return wordcount.latest_snapshot(spark, f"{base}/snapshots", schema)
+    mode = "update" if keys else "complete"
+    wordcount.run_to_snapshots(aggregated, snapshots, f"{base}/checkpoint", mode)
+    if keys:
+        return store.read_newest_rows(spark, snapshots, schema, keys)
+    return store.read_latest(spark, snapshots, schema)
 
 
 def stream_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per tumbling 30-second window of record time."""
     return _counted(
-        spark, data_dir, "stream_tumbling", lambda s: wordcount.windowed_counts(s, "30 seconds"), WINDOW_SCHEMA
+        spark,
+        data_dir,
+        "stream_tumbling",
+        lambda s: wordcount.windowed_counts(s, "30 seconds"),
+        WINDOW_SCHEMA,
+        WINDOW_KEY,
     )
 
 
@@ -117,6 +132,7 @@ def stream_sliding_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
         "stream_sliding",
         lambda s: wordcount.windowed_counts(s, "15 seconds", "5 seconds"),
         WINDOW_SCHEMA,
+        WINDOW_KEY,
     )
 
 
@@ -138,14 +154,7 @@ STREAM_RUNNING_WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM {_DUCK
 
 def stream_window_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten most frequent words of each 30-second window, ranked."""
-    return _counted(
-        spark,
-        data_dir,
-        "stream_top_words",
-        lambda s: wordcount.windowed_counts(s, "30 seconds"),
-        "window_start timestamp, rank int, word string, n bigint",
-        transform=lambda batch: wordcount.top_words(batch, k),
-    )
+    return wordcount.top_words(stream_batch_word_count(spark, data_dir), k)
 
 
 STREAM_WINDOW_TOP_WORDS_SQL = f"""
@@ -165,6 +174,7 @@ def stream_keyed_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "stream_keyed_state",
         wordcount.keyed_state,
         "key string, n_records bigint, n_words bigint, last_value string, last_timestamp timestamp",
+        ["key"],
     )
 
 

@@ -3,16 +3,17 @@ running totals, per-window top words, keyed running state and per-file
 batches.
 
 Windowed and running counts are stateful streaming aggregations kept in the
-query's checkpointed state store; after every batch the complete result is
-written as a numbered snapshot (a replayed batch id rewrites nothing that is
-already committed), and readers take the newest committed snapshot. Late
+query's checkpointed state store. Every batch writes a numbered snapshot (a
+replayed batch id rewrites nothing that is already committed): the windowed and
+keyed jobs only the rows that the batch changed, of which readers take the
+newest per key, and the running totals the complete result. Late
 records are never dropped: no watermark is set, so the state keeps every
 window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.text import space_tokens
@@ -27,23 +28,15 @@ def words_of(records: DataFrame, topic: str = "wordfeed") -> DataFrame:
     )
 
 
-def snapshot_writer(folder: str, transform=None):
-    """``foreachBatch`` function writing each batch's complete result as
-    snapshot ``batch_id`` (optionally transformed first)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        store.write_numbered(out, folder, batch_id)
-
-    return write
-
-
-def run_to_snapshots(aggregated: DataFrame, folder: str, checkpoint: str, transform=None, output_mode: str = "complete") -> None:
-    """Run a streaming aggregation over everything available, writing the
-    complete result after each batch."""
+def run_to_snapshots(
+    aggregated: DataFrame, folder: str, checkpoint: str, output_mode: str = "complete"
+) -> None:
+    """Run a streaming aggregation over everything available. Each batch's
+    rows, all (``complete``) or the changed ones (``update``), become the
+    snapshot of its batch id."""
     query = (
         aggregated.writeStream.outputMode(output_mode)
-        .foreachBatch(snapshot_writer(folder, transform))
+        .foreachBatch(lambda batch, batch_id: store.write_numbered(batch, folder, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -91,10 +84,6 @@ def keyed_state(records: DataFrame, topic: str = "wordfeed") -> DataFrame:
     )
 
 
-def latest_snapshot(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return store.read_latest(spark, folder, schema)
-
-
 def file_batch_counts_writer(folder: str):
     """``foreachBatch`` function: the batch's own word counts per file,
     appended as ``<folder>/batch=<id>`` (skipped if already committed)."""

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.operators import store
 from sparkwright.plans import streams
 from sparkwright.streaming import ingest, wordcount
 from sparkwright.streaming.sources import file_records
@@ -84,11 +85,34 @@ def test_running_counts_equal_after_restart(spark, sf_dir, scratch):
         ingest.run_ingest(file_records(spark, landing, "*.parquet"), paths)
         counts = wordcount.running_counts(ingest.stored_stream(spark, paths.table))
         wordcount.run_to_snapshots(counts, snaps, ck)
-    got = wordcount.latest_snapshot(spark, snaps, "word string, n bigint")
+    got = store.read_latest(spark, snaps, "word string, n bigint")
     expected = streams.stream_running_word_count(spark, sf_dir)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_windowed_counts_equal_after_restart(spark, sf_dir, scratch):
+    src, landing = os.path.join(scratch, "src"), os.path.join(scratch, "landing")
+    _split_records(spark, sf_dir, src, 2)
+    os.makedirs(landing)
+    paths = ingest.IngestPaths(*(os.path.join(scratch, n) for n in ("table", "audit", "ck")))
+    snaps, ck = os.path.join(scratch, "snaps"), os.path.join(scratch, "ck2")
+    for i, f in enumerate(_files(src)):
+        os.link(f, os.path.join(landing, f"r{i}.parquet"))
+        ingest.run_ingest(file_records(spark, landing, "*.parquet"), paths)
+        counts = wordcount.windowed_counts(ingest.stored_stream(spark, paths.table), "30 seconds")
+        wordcount.run_to_snapshots(counts, snaps, ck, "update")
+    got = store.read_newest_rows(spark, snaps, streams.WINDOW_SCHEMA, streams.WINDOW_KEY)
+    assert len(store.finished_snapshots(spark, snaps)) > 1
+    assert_same_rows(got, sf_dir, streams.STREAM_BATCH_WORD_COUNT_SQL)
+
+
+def test_newest_rows_come_from_the_last_snapshot_with_their_key(spark, scratch):
+    for number, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", None)]]):
+        store.write_numbered(spark.createDataFrame(rows, "word string, n long"), scratch, number)
+    got = store.read_newest_rows(spark, scratch, "word string, n long", ["word"])
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 2), ("b", 1), ("c", None)]
+
+
 def test_file_batches_count_each_file_once(spark, scratch):
     watch = os.path.join(scratch, "watch")
     # Made-up text files, one per file_name folder.

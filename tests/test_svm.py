@@ -43,7 +43,7 @@ def test_running_totals_across_many_ranges(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 997).cast("double").alias("score"), F.lit(1).cast("long").alias("w")
     ).groupBy("score").agg(F.sum("w").alias("w"))
-    out = {r["score"]: r["cum_w"] for r in evaluation.running_totals_desc(df, "score", ["w"], 16).collect()}
+    out = {r["score"]: r["cum_w"] for r in evaluation.running_totals_desc(df, "score", ["w"], range_rows=16).collect()}
     counts = {float(s): 0 for s in range(997)}
     for i in range(5000):
         counts[float(i % 997)] += 1
