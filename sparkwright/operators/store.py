@@ -2,8 +2,8 @@
 
 Each write adds a snapshot folder (``snapshot-000001``, ...) and never rewrites
 a finished one, so a failed or retried write leaves the earlier ones intact. A
-snapshot holds either the complete table (``read_latest``) or only the rows that
-changed (``read_newest_rows``).
+snapshot holds the complete table (``read_latest``), the rows that changed
+(``read_newest_rows``) or the rows that were new (``append_new``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 SNAPSHOT_PREFIX = "snapshot-"
 
 
-def _fs_and_path(spark: SparkSession, folder: str):
+def file_system(spark: SparkSession, folder: str):
+    """The file system that holds ``folder``, and its path there."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -26,7 +27,7 @@ def finished_snapshots(
 ) -> list[int]:
     """Snapshot numbers under ``folder`` whose write completed (or all of
     them, with ``include_unfinished``)."""
-    fs, path = _fs_and_path(spark, folder)
+    fs, path = file_system(spark, folder)
     if not fs.exists(path):
         return []
     numbers = []
@@ -67,15 +68,22 @@ def read_newest_rows(
     return rows.groupBy(*keys).agg(newest.alias("row")).select("row.*")
 
 
-def write_next(df: DataFrame, folder: str) -> str:
-    """Write ``df`` as the next snapshot and return its path.
+def append_new(rows: DataFrame, folder: str, schema: str) -> DataFrame:
+    """Add those distinct ``rows`` that no snapshot holds yet as the next
+    snapshot, and return the rows of all snapshots.
 
-    Numbering skips past unfinished folders left by failed writes, which are
-    never reused or removed."""
-    numbers = finished_snapshots(df.sparkSession, folder, include_unfinished=True)
+    Adding the same rows again adds nothing, and stored rows are never written
+    again. Numbering skips past unfinished folders left by failed writes, which
+    are never reused or removed."""
+    spark = rows.sparkSession
+    finished = [snapshot_path(folder, n) for n in finished_snapshots(spark, folder)]
+    new = rows.distinct()
+    if finished:
+        new = rows.subtract(spark.read.schema(schema).parquet(*finished))
+    numbers = finished_snapshots(spark, folder, include_unfinished=True)
     target = snapshot_path(folder, (numbers[-1] + 1) if numbers else 1)
-    df.write.mode("errorifexists").parquet(target)
-    return target
+    new.write.mode("errorifexists").parquet(target)
+    return spark.read.schema(schema).parquet(*finished, target)
 
 
 def write_numbered(df: DataFrame, folder: str, number: int) -> str:

@@ -301,21 +301,16 @@ SELECT count(*)::BIGINT AS n_rows, sum(rating::DOUBLE) AS rating_total FROM rati
 # latest-rating upsert
 
 
-LATEST_SCHEMA = RATING_SCHEMA + ", n_versions bigint"
-
-
 def merge_latest(store_folder: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of ratings into the keyed store at ``store_folder``.
 
     The store keeps every distinct valid (user, movie, rating, ts) version, so
     merging the same rows twice, in another order or in other batches leaves
-    it unchanged. Returns the latest-rating view of the new snapshot."""
-    spark = batch.sparkSession
-    versions = store.read_latest(spark, store_folder, RATING_SCHEMA)
+    it unchanged, and a merge writes new versions only. Versions are rows, not
+    a list per pair, so a pair may have any number of them. Returns the latest
+    rating per (user, movie)."""
     incoming = batch.select(*RATING_COLUMNS).where(is_valid())
-    merged = versions.unionByName(incoming).distinct()
-    path = store.write_next(merged, store_folder)
-    return latest_per_key(spark.read.schema(RATING_SCHEMA).parquet(path))
+    return latest_per_key(store.append_new(incoming, store_folder, RATING_SCHEMA))
 
 
 def latest_per_key(versions: DataFrame) -> DataFrame:

@@ -61,16 +61,10 @@ def to_cells(
 
 
 def load_versioned(store_folder: str, puts: DataFrame) -> DataFrame:
-    """Apply cell puts to a versioned store kept as snapshots at
-    ``store_folder``: every (row, family, qualifier, version) is kept once and
-    older versions are not replaced. Loading the same puts again, or in
-    another order or split, leaves the store unchanged. Returns the store."""
-    spark = puts.sparkSession
-    current = store.read_latest(spark, store_folder, CELL_SCHEMA)
-    merged = (
-        current.unionByName(puts.select(*CELL_KEY, "version", "value"))
-        .groupBy(*CELL_KEY, "version")
-        .agg(F.max("value").alias("value"))
-    )
-    path = store.write_next(merged, store_folder)
-    return spark.read.schema(CELL_SCHEMA).parquet(path)
+    """Apply cell puts to a versioned store at ``store_folder``: every (row,
+    family, qualifier, version) is kept once (of several values, the greatest)
+    and older versions are not replaced. Loading the same puts again, or in
+    another order or split, leaves the store unchanged, and a load writes new
+    puts only. Returns the store."""
+    stored = store.append_new(puts.select(*CELL_KEY, "version", "value"), store_folder, CELL_SCHEMA)
+    return stored.groupBy(*CELL_KEY, "version").agg(F.max("value").alias("value"))

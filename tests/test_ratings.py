@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparkwright.operators import store
 from sparkwright.plans import ratings
 from tests.oracle import assert_same_rows
 
@@ -70,6 +71,8 @@ def test_upsert_is_idempotent_and_order_free(spark, sf_dir, scratch):
     assert full.exceptAll(again).count() == 0
     assert again.exceptAll(full).count() == 0
     assert full.count() == full.select(*key).distinct().count()
+    # The third merge brought nothing new and wrote no rows.
+    assert spark.read.parquet(store.snapshot_path(two, 3)).count() == 0
 
 
 def test_samples_and_split_laws(spark, sf_dir):
