@@ -10,9 +10,8 @@ one digest are never confused.
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
-import uuid
 from collections.abc import Iterable
 
 import numpy as np
@@ -22,6 +21,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.operators.store import file_system
+from sparkwright.session import run_folder
+
 
 class RuleTable:
     """Rules read from the files that ``publish_rules`` wrote.
@@ -79,8 +81,8 @@ PARTS = ["digests", "ends", "text", "blocks", "path-sizes"]
 
 
 def publish_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> str:
-    """Write ``(verdict, host, path)`` rules as a digest array and send its
-    files to all executors. Returns the table's name.
+    """Write ``(verdict, host, path)`` rules as a digest array in the shared
+    work folder and send its files to all executors. Returns the table's name.
 
     The verdict is ``allow`` or ``block``; of two verdicts for one host and
     path, the later counts."""
@@ -93,11 +95,16 @@ def publish_rules(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) ->
         np.array([table[k][0] for k in keys], bool),
         np.array(sorted({table[k][1] for k in keys}), np.int64),
     ]
-    name, folder = f"rules-{uuid.uuid4().hex[:12]}", tempfile.mkdtemp(prefix="rules-")
+    folder = run_folder(spark, "url-rules")
+    name = os.path.basename(folder)
     for part, array in zip(PARTS, arrays):
-        path = os.path.join(folder, f"{name}-{part}.npy")
-        np.save(path, array)
-        spark.sparkContext.addFile(path)
+        files, path = file_system(spark, f"{folder}/{name}-{part}.npy")
+        saved = io.BytesIO()
+        np.save(saved, array)
+        out = files.create(path)
+        out.write(saved.getvalue())
+        out.close()
+        spark.sparkContext.addFile(files.makeQualified(path).toString())
     return name
 
 
