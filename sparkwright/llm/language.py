@@ -33,14 +33,14 @@ UNDETERMINED = "und"
 
 #: Odd multipliers that hash the characters of an n-gram.
 FACTORS = np.array([2654435761, 2246822519, 3266489917], np.uint32)
-#: Letters of the basic plane; characters beyond it count as letters.
-IS_LETTER = np.array([chr(k).isalpha() for k in range(0x10000)] + [True])
+#: Which characters are letters. None lies in the planes beyond the table.
+IS_LETTER = np.array([chr(k).isalpha() for k in range(0x40000)])
 
 
 def presence(text: str | None) -> np.ndarray | None:
     """Mean normalised n-gram presence of a text, or None without letters."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-    letters = IS_LETTER[np.minimum(codes, 0x10000)]
+    letters = IS_LETTER[np.minimum(codes, len(IS_LETTER) - 1)]
     if not letters.any():
         return None
     codes = np.concatenate(([32], np.where(letters, codes, 32), [32])).astype(np.uint32)

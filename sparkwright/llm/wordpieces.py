@@ -8,6 +8,7 @@ tokenizer, and the ids of a batch are then gathered with numpy.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,9 @@ from sparkwright.llm.words import WordMemory, distinct_words, text_slices
 #: Words looked up by one call of the tokenizer.
 CALL_WORDS = 500
 #: A letter, the ASCII marks behind it (not the apostrophe, which can begin a
-#: contraction) and the space behind those. Marks are tokens of their own.
-MARKS_BEHIND_WORD = r"(\pL)([!-&(-/:-@\[-`{-~]+)( |$)"
+#: contraction) and the space behind those. Marks are tokens of their own, but
+#: for those behind \u0130, whose lower case ends in a combining mark.
+MARKS_BEHIND_WORD = r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~]+)( |$)"
 
 
 class WordTokenizer:
@@ -33,6 +35,8 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        controls = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.control_token = f"(?i){'|'.join(controls)}" if controls else None
         self.memory = WordMemory(self.learn)
 
     def encode_texts(self, texts: list[str]) -> list[np.ndarray]:
@@ -61,6 +65,11 @@ class WordTokenizer:
         for part in text_slices(texts):
             plain = pc.replace_substring(pc.ascii_lower(part), "\n", " ")
             apart = pc.replace_substring_regex(plain, MARKS_BEHIND_WORD, r"\1 \2 ")
+            if self.control_token:
+                # Control tokens hold marks and heed letter case, so texts that
+                # spell one out are only split at white space.
+                spells_one = pc.match_substring_regex(part, self.control_token)
+                apart = pc.if_else(spells_one, pc.replace_substring(part, "\n", " "), apart)
             words, which, text_ends = distinct_words(apart)
             ids = self.memory.look_up(words)
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4

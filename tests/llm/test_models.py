@@ -50,6 +50,8 @@ def test_language_of_odd_documents(odd_documents, no_documents):
     found = {r.doc_id: r.l.lang for r in rows}
     assert found[2] == found[3] == found[4] == "und"
     assert found[5] == "en"
+    guesses, _ = model.predict(["\U0001f600 \U0001f44d!", "12 + 3", "\U00020000"])
+    assert guesses[:2] == ["und", "und"] and guesses[2] != "und"
     untaught = language.fit_language(no_documents)
     assert {r.l.lang for r in odd_documents.select(language.language(F.col("text"), untaught).alias("l")).collect()} == {"und"}
 

@@ -14,6 +14,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from sparkwright.llm import packing, token_counts, wordpieces
 
 SAMPLES = [
+    "word<|endoftext|>, <|endoftext|> the end. <|EndOfText|> <|startoftext|>.",
+    "\u0130, K\u0130: end. \u0130<",
     "The cat's hat, isn't it?! (Yes...) 3.14 + 2 = 5.14",
     "don't 'tis we'll I'D   tabs\tand\r\nlines\x0b\x0c  end ",
     "ÀÉÎ õü Straße ǅ Ω≈ç√ 漢字かな \U0001f600\U0001f600 á é K",
