@@ -19,7 +19,6 @@ from sparkwright.llm import (
     packing,
     quality,
     simhash,
-    spotsigs,
     token_counts,
     url_rules,
 )
@@ -87,12 +86,6 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document, and its likeness to a half-edited text
-    and to an unrelated document."""
-    return spotsigs.compare_with_edits(read_table(spark, data_dir, "documents"))
-
-
 #: Which sites and sections a crawl keeps: verdict, host, start of the path.
 CRAWL_RULES = [
     ("allow", "org", "/"),

@@ -9,14 +9,12 @@ sets whose lengths lie too far apart are settled by their lengths alone.
 from __future__ import annotations
 
 import base64
-import hashlib
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Words that start a signature: articles and forms of "to be".
@@ -88,119 +86,27 @@ def fingerprint(text: Column) -> Column:
     return spot(text)
 
 
-def with_next_document(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows ``part``, ``guest``, ``place``, ``tie``, ``id``, ``text``, dealt and sorted so
-    that every document is followed by the next one in descending id order.
-
-    Ids are cut into ranges, and the first document of each range is sent a
-    second time, as a guest, to the range before it (the very first to the
-    last), so one shuffle of the texts is enough and no task holds more than
-    its ranges. Rows without an id come last; rows with one id are ordered by
-    a hash of their text."""
-    spark = docs.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lowest = -(2**63)
-    place = F.coalesce(F.col(id_col).cast("long"), F.lit(lowest))
-    shares = [k / ranges for k in range(1, ranges)]
-    cuts = docs.select(place.alias("place")).agg(F.percentile_approx("place", shares, 10 * ranges)).first()[0]
-    edges = np.unique(np.array(cuts or [], np.int64))
-
-    @F.arrow_udf("int")
-    def range_of(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(edges, places.to_numpy(), "left").astype(np.int32))
-
-    heads = (
-        docs.select(place.alias("place"))
-        .withColumn("part", range_of("place"))
-        .groupBy("part")
-        .agg(F.max("place").alias("head"))
-        .orderBy(F.col("part").desc())
-        .collect()
-    )
-    hosts = {row["head"]: heads[k - 1]["part"] for k, row in enumerate(heads)}
-    head_places = np.array(sorted(hosts), np.int64)
-    head_hosts = np.array([hosts[k] for k in head_places.tolist()], np.int32)
-
-    @F.arrow_udf("int")
-    def host_of(places: pa.Array) -> pa.Array:
-        places = places.to_numpy()
-        at = np.minimum(np.searchsorted(head_places, places), len(head_places) - 1)
-        return pa.array(head_hosts[at], mask=head_places[at] != places)
-
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), place.alias("place"))
-    placed = rows.withColumn("part", range_of("place")).withColumn("host", host_of("place"))
-    own = F.struct(F.col("part"), F.lit(False).alias("guest"))
-    guest = F.struct(F.col("host").alias("part"), F.lit(True).alias("guest"))
-    copies = F.explode(F.filter(F.array(own, guest), lambda x: x["part"].isNotNull()))
-    return (
-        placed.select("id", "text", "place", copies.alias("at"))
-        .select("at.part", "at.guest", "place", F.xxhash64("text").alias("tie"), "id", "text")
-        .repartition("part")
-        .sortWithinPartitions("part", "guest", F.col("place").desc(), "tie")
-    )
-
-
-def edited_text(text: str, following: str) -> str:
-    """``text`` with its last half replaced by as much of ``following``."""
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def compare_in_order(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Compare each document of ``with_next_document`` with the next one and
-    with its own edited text."""
-    waiting = None
-    for batch in batches:
+def compare_texts(text: Column, *others: Column) -> Column:
+    """Compare a text column with other versions of it, each text read once.
+
+    Returns a struct of the text's ``fingerprint``, the fingerprints of the
+    ``others`` and the text's ``likeness`` to each of them. Null texts count as
+    empty."""
+
+    @F.arrow_udf("struct<fingerprint: string, others: array<string>, likeness: array<double>>")
+    def compare(*columns: pa.Array) -> pa.Array:
         found = []
-        columns = (batch.column(k).to_pylist() for k in (0, 1, 4, 5))
-        for part, guest, doc_id, text in zip(*columns):
-            if waiting is None and guest:
-                continue
-            signatures = spot_signatures(text)
-            if waiting is not None:
-                own_id, own_text, own = waiting
-                edited = edited_text(own_text, text)
-                changed = own if edited == own_text else spot_signatures(edited)
-                found.append(
-                    {
-                        "id": own_id,
-                        "n_chars": len(own_text),
-                        "edited_sha256": hashlib.sha256(edited.encode()).hexdigest(),
-                        "fingerprint": fingerprint_text(own),
-                        "edited_fingerprint": fingerprint_text(changed),
-                        "near_edited": likeness(own, changed),
-                        "near_next": likeness(own, signatures),
-                    }
-                )
-            waiting = None if guest else (doc_id, text, signatures)
-        yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """How well fingerprints tell an edited text and another one apart.
-
-    Each document's last half is replaced by text of the next document (in
-    descending id order, the first following the last). Returns the id,
-    ``n_chars``, ``edited_sha256``, both fingerprints, and the document's
-    likeness to its edited text (``near_edited``) and to the next document
-    (``near_next``). Null texts count as empty; repeated rows are documents of
-    their own; a single document is followed by itself."""
-    kind = docs.schema[id_col].dataType
-    ordered = with_next_document(docs, id_col, text_col)
-    schema = pa.schema(
-        [
-            ("id", {"bigint": pa.int64(), "int": pa.int32()}.get(kind.simpleString(), pa.string())),
-            ("n_chars", pa.int64()),
-            ("edited_sha256", pa.string()),
-            ("fingerprint", pa.string()),
-            ("edited_fingerprint", pa.string()),
-            ("near_edited", pa.float64()),
-            ("near_next", pa.float64()),
-        ]
-    )
-    compared = ordered.mapInArrow(
-        lambda batches: compare_in_order(batches, schema),
-        f"id {kind.simpleString()}, n_chars long, edited_sha256 string, fingerprint string, "
-        "edited_fingerprint string, near_edited double, near_next double",
-    )
-    return compared.withColumnRenamed("id", id_col)
+        for texts in zip(*columns):
+            own, *rest = (spot_signatures(t.as_py() or "") for t in texts)
+            found.append((fingerprint_text(own), [fingerprint_text(r) for r in rest], [likeness(own, r) for r in rest]))
+        prints, theirs, alike = zip(*found) if found else ((), (), ())
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(prints, pa.string()),
+                pa.array(theirs, pa.list_(pa.string())),
+                pa.array(alike, pa.list_(pa.float64())),
+            ],
+            ["fingerprint", "others", "likeness"],
+        )
+
+    return compare(text, *others)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from sparkwright.llm import boilerplate, simhash, spotsigs
 from sparkwright.llm.components import connected_components
@@ -96,28 +96,19 @@ def test_near_duplicates_of_odd_documents(odd_documents, no_documents):
     assert simhash.drop_near_duplicates(no_documents).count() == 0
 
 
-def test_edited_texts_follow_descending_ids(spark, odd_documents, no_documents):
-    draw = random.Random(5)
-    words = "the a cat dog house is was red river of and stone le la maison".split()
-    texts = {k: " ".join(draw.choices(words, k=draw.randint(0, 60))) for k in range(-20, 180, 3)}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
-    found = {r.doc_id: r for r in spotsigs.compare_with_edits(docs).collect()}
-    order = sorted(texts, reverse=True)
-    assert len(found) == len(order)
-    for doc_id, following in zip(order, [*order[1:], order[0]]):
-        text, row = texts[doc_id], found[doc_id]
-        half = len(text) // 2
-        edited = text[: len(text) - half] + texts[following][:half]
-        assert row.n_chars == len(text)
-        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        own, changed, other = (set(spotsigs.spot_signatures(t).tolist()) for t in (text, edited, texts[following]))
-        assert abs(row.near_edited - len(own & changed) / len(own | changed)) < 1e-12
-        assert abs(row.near_next - len(own & other) / len(own | other)) < 1e-12
-        assert set(spotsigs.fingerprint_set(row.fingerprint).tolist()) == own
-    assert spotsigs.compare_with_edits(odd_documents).count() == 8
-    assert spotsigs.compare_with_edits(no_documents).count() == 0
-    alone = spotsigs.compare_with_edits(docs.where("doc_id = 1")).collect()
-    assert [r.near_next for r in alone] == [1.0]
+def test_texts_are_compared_by_their_signatures(odd_documents, no_documents):
+    same = spotsigs.compare_texts(F.col("text"), F.col("text"), F.lit("a red house is on the hill"))
+    rows = odd_documents.select("doc_id", "text", same.alias("found")).collect()
+    assert len(rows) == 8
+    other = set(spotsigs.spot_signatures("a red house is on the hill").tolist())
+    for row in rows:
+        own = set(spotsigs.spot_signatures(row.text or "").tolist())
+        assert own and set(spotsigs.fingerprint_set(row.found.fingerprint).tolist()) == own
+        assert row.found.others[0] == row.found.fingerprint
+        assert row.found.likeness == [1.0, len(own & other) / len(own | other)]
+    prints = {r.doc_id: r.found.fingerprint for r in rows}
+    assert prints[2] == prints[3] and len(set(prints.values())) == 6
+    assert no_documents.select(same).count() == 0
 
 
 def test_likeness_is_settled_by_lengths():
