@@ -69,7 +69,8 @@ class WordTokenizer:
                 # Control tokens hold marks and heed letter case, so texts that
                 # spell one out are only split at white space.
                 spells_one = pc.match_substring_regex(part, self.control_token)
-                apart = pc.if_else(spells_one, pc.replace_substring(part, "\n", " "), apart)
+                if pc.any(spells_one).as_py():
+                    apart = pc.if_else(spells_one, pc.replace_substring(part, "\n", " "), apart)
             words, which, text_ends = distinct_words(apart)
             ids = self.memory.look_up(words)
             sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
