@@ -1,10 +1,11 @@
 """Removal of boilerplate lines by how common they are on their own site.
 
 A line is boilerplate where the share of its site's pages that contain it
-exceeds a ratio. Everything here is DataFrame functions: page counts per site
-and line are partial sums before their shuffle, and the lines to drop travel
-back as one short list per site (a page holds few lines, so few of them can be
-on a large share of the pages).
+exceeds a ratio. Copies of a text are one page, so a document is not taken for
+boilerplate because it repeats. Everything here is DataFrame functions: copies
+are merged before and after their shuffle, and the lines to drop travel back as
+one short list per site (a page holds few lines, so few of them can be on a
+large share of the pages).
 """
 
 from __future__ import annotations
@@ -45,14 +46,21 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Per site: ``lines``, the keys of its boilerplate lines.
 
-    Null sites form a site of their own. A line counts once per page; rows
-    that repeat are pages of their own; null texts are pages without lines."""
-    pages = docs.select(F.col(site_col).alias("site"), F.col(text_col).alias("text"))
-    sites = stored(pages.groupBy("site").agg(F.count(F.lit(1)).alias("pages")), "site-pages")
+    Null sites form a site of their own. A line counts once per page, and rows
+    of a site with the same text are one page; null texts are one page without
+    lines."""
+    text = F.col(text_col)
+    page = F.struct(F.xxhash64(text).alias("x"), F.xxhash64(F.lit(1), text).alias("y"))
+    pages = docs.select(F.col(site_col).alias("site"), text.alias("text"), page.alias("page"))
+    sites = stored(
+        pages.select("site", "page").distinct().groupBy("site").agg(F.count(F.lit(1)).alias("pages")),
+        "site-pages",
+    )
     keys = F.array_distinct(F.transform(page_lines(F.col("text")), line_key))
     counts = stored(
-        pages.select("site", F.explode(keys).alias("line"))
+        pages.select("site", "page", F.explode(keys).alias("line"))
         .where(F.col("line").isNotNull())
+        .distinct()
         .groupBy("site", "line")
         .agg(F.count(F.lit(1)).alias("pages_with"))
         .where(F.col("pages_with") >= min_pages),

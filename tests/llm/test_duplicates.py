@@ -130,6 +130,16 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert found[102].text == ""
 
 
+def test_copies_of_a_document_are_one_page(spark):
+    story = "a story told often\nwith a second line"
+    rows = [(k, "site", f"menu\n{story}" if k < 30 else f"menu\nown text {k}") for k in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    cut = boilerplate.drop_boilerplate(docs)
+    found = {r.doc_id: r.text for r in cut.collect()}
+    assert found == {k: story if k < 30 else f"own text {k}" for k in range(90)}
+    assert story in [r.text for r in simhash.drop_near_duplicates(cut).collect()]
+
+
 def test_boilerplate_of_odd_documents(odd_documents, no_documents):
     cut = boilerplate.drop_boilerplate(odd_documents)
     assert cut.columns == [*odd_documents.columns, "dropped_lines"]
