@@ -1,11 +1,11 @@
 """Removal of boilerplate lines by how common they are on their own site.
 
 A line is boilerplate where the share of its site's pages that contain it
-exceeds a ratio. Copies of a text are one page, so a document is not taken for
-boilerplate because it repeats. Everything here is DataFrame functions: copies
-are merged before and after their shuffle, and the lines to drop travel back as
-one short list per site (a page holds few lines, so few of them can be on a
-large share of the pages).
+exceeds a ratio, not counting the first few of them. Copies of a text are one
+page, so a document is not taken for boilerplate because it repeats. Everything
+here is DataFrame functions: copies are merged before and after their shuffle,
+and the lines to drop travel back as one short list per site (a page holds few
+lines, so few of them can be on a notable share of the pages).
 """
 
 from __future__ import annotations
@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from sparkwright.operators.layout import stored
 
 
-#: Share of a site's pages above which a line is boilerplate.
-MAX_SHARE = 0.08
+#: Share of a site's pages above which a line is boilerplate. Menus and footers
+#: of one section or language are on a few hundredths of a site; below that,
+#: whole paragraphs of lightly edited copies are as common.
+MAX_SHARE = 0.02
 #: Pages a line must be on before it can be boilerplate, so that the lines of
-#: a site with a page or two are kept.
+#: a site with a page or two are kept. Only from this page on do a line's pages
+#: count towards the share, which asks for more of them on small sites.
 MIN_PAGES = 3
 
 
@@ -68,7 +71,7 @@ def boilerplate_lines(
     )
     totals = sites.withColumnRenamed("site", "of_site")
     common = counts.join(totals, F.col("site").eqNullSafe(F.col("of_site"))).where(
-        F.col("pages_with") > max_share * F.col("pages")
+        F.col("pages_with") - (min_pages - 1) > max_share * F.col("pages")
     )
     return stored(common.groupBy("site").agg(F.collect_list("line").alias("lines")), "site-lines")
 

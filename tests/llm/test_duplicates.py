@@ -140,6 +140,14 @@ def test_copies_of_a_document_are_one_page(spark):
     assert story in [r.text for r in simhash.drop_near_duplicates(cut).collect()]
 
 
+def test_footers_of_one_section_are_boilerplate(spark):
+    rows = [(k, "large", f"own {k}\nfooter" if k < 12 else f"own {k}\nrare" if k < 18 else f"own {k}") for k in range(300)]
+    rows += [(k, "small", f"own {k}\nfooter") for k in range(300, 303)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(docs).collect()}
+    assert found == {k: f"own {k}\nrare" if 12 <= k < 18 else f"own {k}" for k in range(303)}
+
+
 def test_boilerplate_of_odd_documents(odd_documents, no_documents):
     cut = boilerplate.drop_boilerplate(odd_documents)
     assert cut.columns == [*odd_documents.columns, "dropped_lines"]
