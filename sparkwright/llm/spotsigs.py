@@ -2,7 +2,9 @@
 
 Common words are spread evenly over running text. At each of them, the chain
 of the next content words forms a signature, and a document's fingerprint is
-the set of its signatures. Fingerprints are compared by Jaccard likeness; two
+the set of its signatures. Where common words are far apart, as in tables, lists
+and other languages, content words chosen by their hash start chains as well, so
+the signatures cover the whole text. Fingerprints are compared by Jaccard likeness; two
 sets whose lengths lie too far apart are settled by their lengths alone.
 """
 
@@ -30,24 +32,47 @@ PASSED_OVER = frozenset(
 )
 #: Content words in a chain.
 CHAIN_WORDS = 2
+#: Content words in a row, without an anchor, of which one at least starts a chain.
+STRETCH = 8
 WORDS = re.compile(r"[^\W_]+")
 
 
+def chosen_starts(content: list[str], anchors: list[int]) -> list[int]:
+    """Places of the words with the smallest hash of any ``STRETCH`` content
+    words in a row that no anchor parts; ``anchors`` are the places of the
+    content words behind anchors.
+
+    The choice depends on nearby words only, so an edit elsewhere in the text
+    leaves it as it is."""
+    if len(content) < STRETCH:
+        return []
+    passed = np.bincount(anchors, minlength=len(content)).cumsum()
+    whole = np.flatnonzero(passed[: len(content) - STRETCH + 1] == passed[STRETCH - 1 : len(content)])
+    if not len(whole):
+        return []
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, content), np.uint32, len(content))
+    rows = np.lib.stride_tricks.sliding_window_view(hashes, STRETCH)
+    return np.unique(whole + rows[whole].argmin(axis=1)).tolist()
+
+
 def spot_signatures(text: str) -> np.ndarray:
     """Sorted distinct 32-bit signatures of a text, never empty.
 
-    The start of the text counts as an anchor, so a text without common words
-    has a signature too; a text without words has one of its whole self."""
+    The start of the text counts as an anchor, so a short text without common
+    words has a signature too; a text without words has one of its whole self."""
     words = WORDS.findall(text.lower())
     if not words:
         words = [text]
     content = [w for w in words if w not in ANCHORS and w not in PASSED_OVER] or words
-    chains, at = {" ".join(["", *content[:CHAIN_WORDS]])}, 0
+    chains, at, anchors = {" ".join(["", *content[:CHAIN_WORDS]])}, 0, [0]
     for word in words:
         if word in ANCHORS:
             chains.add(" ".join([word, *content[at : at + CHAIN_WORDS]]))
+            anchors.append(at)
         elif word not in PASSED_OVER:
             at += 1
+    for start in chosen_starts(content, anchors):
+        chains.add(" ".join(content[start : start + 1 + CHAIN_WORDS]))
     digest = xxhash.xxh32_intdigest
     return np.unique(np.array([digest(c) for c in chains], "<u4"))
 

@@ -111,6 +111,20 @@ def test_texts_are_compared_by_their_signatures(odd_documents, no_documents):
     assert no_documents.select(same).count() == 0
 
 
+def test_signatures_cover_texts_without_common_words():
+    draw = random.Random(3)
+    words, others = ([f"w{draw.randrange(10**6)}" for _ in range(400)] for _ in range(2))
+
+    def alike(left: list[str], right: list[str]) -> float:
+        return spotsigs.likeness(*(spotsigs.spot_signatures(" ".join(t)) for t in (left, right)))
+
+    assert alike(words, words[:2] + others[2:]) < 0.1
+    assert alike(words, others[:2] + words[2:]) > 0.9
+    assert 0.25 < alike(words, words[:200] + others[200:]) < 0.42
+    # A common word in one half only leaves the other half covered.
+    assert alike(["the", "cat"] * 20 + words, ["the", "cat"] * 20 + others) < 0.1
+
+
 def test_likeness_is_settled_by_lengths():
     short, long = np.arange(4, dtype="<u4"), np.arange(10, dtype="<u4")
     assert spotsigs.likeness(short, long) == 0.4
