@@ -17,6 +17,7 @@ from sparkwright.llm import (
     mixing,
     nearest,
     packing,
+    passages,
     quality,
     simhash,
     token_counts,
@@ -123,3 +124,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     best = nearest.top_products(steps, F.col("vec_id") % 50 == 0)
     return best.withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of 50 words or more of
+    earlier ones, and a digest of what is left."""
+    cut = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(F.col("kept").cast("binary"), 256)
+    return cut.select("row.doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
