@@ -13,7 +13,8 @@ those before it, whose matching statistics say where it repeats a whole window
 of an earlier document, and is then added. So no document meets a shard that
 cannot hold its words. Where very many documents put different words around
 one anchor, as around a licence, the windows are grouped by their hashes
-instead, which no single task has to hold.
+instead, which no single task has to hold: first the words that a few
+neighbouring windows have in common, then the windows of those that recur.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ ANCHOR_WORDS = 16
 ANCHOR_PASSAGES = 200
 #: Passages of a reference shard, about.
 SHARD_PASSAGES = 1000
+#: Neighbouring windows whose common words are looked up before each of them.
+BLOCK_WINDOWS = 6
 #: Odd, so that its powers can be divided by modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -194,17 +197,40 @@ def repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
     return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["id", "version", "start", "end"])
 
 
-def list_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Hash of every window of the passages of a reference table."""
+BLOCK = "anchor long, block int, core long, id long, version int, windows array<struct<start: int, whole: long>>"
+
+
+def list_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The windows of a reference table's passages in blocks of neighbours: the
+    hash of every window, and of the ``core`` that a block's windows share.
+
+    Blocks are counted from the anchor, so equal windows lie in equal blocks."""
+    size = min(ANCHOR_WORDS, window)
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.struct([("start", pa.int32()), ("whole", pa.int64())]))]
+    names = ["anchor", "block", "core", "id", "version", "windows"]
     for batch in batches:
+        rows = []
         for anchor, _, doc, version, start, words in zip(*batch.columns):
             text = Stretches(words.values.to_numpy().view(np.uint64))
             at = np.arange(len(text.words) - window + 1)
-            same = [pa.array(np.full(len(at), v.as_py(), k)) for v, k in ((anchor, np.int64), (doc, np.int64), (version, np.int32))]
-            yield pa.RecordBatch.from_arrays(
-                [*same, pa.array((at + start.as_py()).astype(np.int32)), signed(text.hash(at, at + window))],
-                names=["anchor", "id", "version", "start", "whole"],
-            )
+            ahead = np.arange(at[-1], len(text.words) - size + 1)
+            anchored = text.hash(ahead, ahead + size).view(np.int64) == anchor.as_py()
+            place = ahead[anchored.argmax()]
+            blocks = (place - at) // BLOCK_WINDOWS
+            whole = text.hash(at, at + window).view(np.int64)
+            for block in np.unique(blocks):
+                core = place - block * BLOCK_WINDOWS
+                core = text.hash(np.array([core]), np.array([core - BLOCK_WINDOWS + 1 + window])).view(np.int64)[0]
+                own = blocks == block
+                listed = list(zip((at[own] + start.as_py()).tolist(), whole[own].tolist()))
+                rows.append((anchor.as_py(), block, core, doc.as_py(), version.as_py(), listed))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def shared_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Rows whose key occurs under several ids, with the smallest, ``first_id``."""
+    ids = rows.groupBy(*key).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    return rows.join(ids.where("last_id > first_id").drop("last_id"), key)
 
 
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
@@ -244,12 +270,10 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
         few.groupBy(F.pmod(F.hash("anchor"), F.lit(shards)).alias("shard"))
         .applyInArrow(lambda shard: repeats_in_shard(shard, window), SPAN)
     )
-    windows = reference.where("many").mapInArrow(
-        lambda b: list_windows(b, window), "anchor long, id long, version int, start int, whole long"
-    )
-    earliest = windows.groupBy("anchor", "whole").agg(F.min("id").alias("first_id"), F.max("id").alias("last"))
+    blocks = stored(reference.where("many").mapInArrow(lambda b: list_blocks(b, window), BLOCK), "window-blocks")
+    windows = shared_rows(blocks, ["anchor", "block", "core"]).select("anchor", "id", "version", F.inline("windows"))
     around_many = (
-        windows.join(earliest.where("last > first_id"), ["anchor", "whole"])
+        shared_rows(windows, ["anchor", "whole"])
         .where("id > first_id")
         .select("id", "version", "start", (F.col("start") + window).alias("end"))
     )
