@@ -75,7 +75,8 @@ def mixing_plan(
     and which documents are taken once more (``large_taken`` by their draw,
     the others where their draw is below ``threshold``).
 
-    ``docs``: a stored table of ``id``, ``source`` and ``size``."""
+    ``docs``: a stored table of ``id``, ``source``, ``size`` and ``place``,
+    which tells rows apart that are alike in the others."""
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     known = weights.select(F.col("source").alias("of"), "weight")
     sources = stored(
@@ -95,14 +96,11 @@ def mixing_plan(
     )
     of = targets.select(F.col("source").alias("of"), "source_size", "part")
     rows = docs.join(of, F.col("source").eqNullSafe(F.col("of"))).select(
-        "source", "size", "source_size", "part", draw(seed, "id", "size").alias("draw")
+        "source", "size", "source_size", "part", draw(seed, "id", "size", "place").alias("draw")
     )
     is_large = F.col("size") * LARGE_PART > F.col("source_size")
-    large = (
-        rows.where(is_large)
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("size", "draw", "part")).alias("docs"))
-        .select("source", choose_large(F.col("docs")).alias("chosen"))
+    large = choose_large(
+        rows.where(is_large).groupBy("source").agg(F.collect_list(F.struct("size", "draw", "part")).alias("docs"))
     )
     ranges = stored(
         rows.where(~is_large)
@@ -116,8 +114,8 @@ def mixing_plan(
         targets.join(large.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left")
         .select(
             "source",
-            F.coalesce("chosen.owed", F.lit(0.0)).alias("owed"),
-            F.coalesce("chosen.taken", F.array().cast("array<bigint>")).alias("large_taken"),
+            F.coalesce("owed", F.lit(0.0)).alias("owed"),
+            F.coalesce("taken", F.array().cast("array<bigint>")).alias("large_taken"),
         ),
         "large-chosen",
     )
@@ -158,34 +156,69 @@ def mixing_plan(
     )
 
 
-def choose_large(docs: Column) -> Column:
-    """Choose among a source's large documents, largest first.
+def choose_large(sources: DataFrame) -> DataFrame:
+    """Choose among each source's large documents ``docs``, largest first.
 
     Every document adds its part to what is owed and is taken where that
-    exceeds a seeded fraction of its size, so what is owed at the end is small.
-    Returns the draws ``taken`` and the words still ``owed``."""
-    ordered = F.sort_array(docs, asc=False)
+    exceeds a seeded fraction of its size. A second pass takes documents in or
+    leaves them out after all where that brings what is owed closer to nothing,
+    and at last the best pair of a taken and another document changes places.
+    Returns each ``source`` with the draws ``taken`` and the words still ``owed``."""
+    ordered = F.sort_array("docs", asc=False)
     start = F.struct(
-        F.lit(0.0).alias("owed"), F.array().cast("array<bigint>").alias("taken")
+        F.lit(0.0).alias("owed"),
+        F.array().cast("array<struct<size: bigint, draw: bigint, take: boolean>>").alias("docs"),
     )
 
-    def step(state: Column, doc: Column) -> Column:
+    def with_doc(state: Column, doc: Column, take: Column, owed: Column) -> Column:
+        chosen = F.struct(doc["size"].alias("size"), doc["draw"].alias("draw"), take.alias("take"))
+        return F.struct(owed.alias("owed"), F.concat(state["docs"], F.array(chosen)).alias("docs"))
+
+    def first_choice(state: Column, doc: Column) -> Column:
         owed = state["owed"] + doc["part"] * doc["size"]
         take = owed > doc["size"] * (doc["draw"] / F.lit(2.0**63))
-        return F.struct(
-            F.when(take, owed - doc["size"]).otherwise(owed).alias("owed"),
-            F.when(take, F.concat(state["taken"], F.array(doc["draw"])))
-            .otherwise(state["taken"])
-            .alias("taken"),
+        return with_doc(state, doc, take, F.when(take, owed - doc["size"]).otherwise(owed))
+
+    def second_choice(state: Column, doc: Column) -> Column:
+        other = state["owed"] + F.when(doc["take"], doc["size"]).otherwise(-doc["size"])
+        better = F.abs(other) < F.abs(state["owed"])
+        return with_doc(
+            state, doc, F.when(better, ~doc["take"]).otherwise(doc["take"]), F.when(better, other).otherwise(state["owed"])
         )
 
-    return F.aggregate(ordered, start, step)
+    def after_swap(out: Column, into: Column) -> Column:
+        owed = F.col("owed") + out["size"] - into["size"]
+        return F.struct(F.abs(owed).alias("off"), owed.alias("owed"), out["draw"].alias("out"), into["draw"].alias("into"))
+
+    best_swap = F.array_min(
+        F.transform("taken", lambda out: F.array_min(F.transform("others", lambda into: after_swap(out, into))))
+    )
+    draws = F.transform("taken", lambda doc: doc["draw"])
+    swapped = F.concat(F.array_remove(draws, F.col("swap.out")), F.array("swap.into"))
+    better = F.coalesce(F.col("swap.off") < F.abs("owed"), F.lit(False))
+    return (
+        sources.select("source", F.aggregate(ordered, start, first_choice).alias("first"))
+        .select("source", F.struct("first.owed", start["docs"].alias("docs")).alias("again"), "first.docs")
+        .select("source", F.aggregate("docs", F.col("again"), second_choice).alias("settled"))
+        .select(
+            "source",
+            "settled.owed",
+            F.filter("settled.docs", lambda doc: doc["take"]).alias("taken"),
+            F.filter("settled.docs", lambda doc: ~doc["take"]).alias("others"),
+        )
+        .withColumn("swap", best_swap)
+        .select(
+            "source",
+            F.when(better, F.col("swap.owed")).otherwise(F.col("owed")).alias("owed"),
+            F.when(better, swapped).otherwise(draws).alias("taken"),
+        )
+    )
 
 
 def copies(seed: int = 42) -> Column:
-    """How often a document is taken, from ``id``, ``size`` and its source's
-    row of the plan."""
-    own = draw(seed, "id", "size")
+    """How often a document is taken, from ``id``, ``size``, ``place`` and
+    its source's row of the plan."""
+    own = draw(seed, "id", "size", "place")
     once_more = F.when(
         F.col("size") * LARGE_PART > F.col("source_size"), F.array_contains("large_taken", own)
     ).otherwise(own < F.col("threshold"))
@@ -206,24 +239,22 @@ def mix_sources(
 
     ``weights`` has a ``source`` and a ``weight`` column and defaults to
     ``rotating_weights``. Null sources are one source; null texts have size 0;
-    rows alike in id, size and source share one draw. An empty table gives an
-    empty mix."""
-    narrow = stored(
-        docs.select(
-            F.col(id_col).alias("id"),
-            F.col(source_col).alias("source"),
-            word_count(F.col(text_col)).alias("size"),
-        ),
-        "document-sizes",
-    )
-    weights = rotating_weights(narrow) if weights is None else weights
-    plan = mixing_plan(narrow, weights, max_epochs, seed)
+    repeated rows are chosen one by one. An empty table gives an empty mix."""
+    key = ["id", "source", "size"]
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"),
-        F.col(source_col).alias("of"),
+        F.lit(0).cast("long").alias("place"),
     )
-    return rows.join(plan, F.col("of").eqNullSafe(F.col("source"))).select(
+    narrow = stored(rows.drop("row"), "document-sizes")
+    if not narrow.groupBy(*key).count().where("count > 1").isEmpty():
+        # Rows that are alike need a place of their own, which only holds once stored.
+        rows = stored(rows.withColumn("place", F.monotonically_increasing_id()), "documents-by-place")
+        narrow = rows.drop("row")
+    weights = rotating_weights(narrow) if weights is None else weights
+    plan = mixing_plan(narrow, weights, max_epochs, seed)
+    return rows.withColumnRenamed("source", "of").join(plan, F.col("of").eqNullSafe(F.col("source"))).select(
         "row", "size", "source_size", "target", copies(seed).alias("copies")
     )

@@ -154,6 +154,18 @@ def test_copies_of_a_document_are_one_page(spark):
     assert story in [r.text for r in simhash.drop_near_duplicates(cut).collect()]
 
 
+def test_edited_copies_keep_their_text(spark):
+    paragraphs = [" ".join(f"{w}{k}" for w in "it was a long story told in many words".split()) for k in range(6)]
+    copies = ["\n".join(["menu", *paragraphs, f"edited on day {k}"]) for k in range(12)]
+    # Later edits change a paragraph as well.
+    copies[6:] = [text.replace(f"story{k % 6}", f"tale{k}") for k, text in enumerate(copies[6:])]
+    rows = [(k, "site", f"menu\nown words on page {k}") for k in range(40)]
+    rows += [(100 + k, "site", text) for k, text in enumerate(copies)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = {r.doc_id: r.text for r in boilerplate.drop_boilerplate(docs).collect()}
+    assert found == {k: text.removeprefix("menu\n") for k, _, text in rows}
+
+
 def test_footers_of_one_section_are_boilerplate(spark):
     rows = [(k, "large", f"own {k}\nfooter" if k < 12 else f"own {k}\nrare" if k < 18 else f"own {k}") for k in range(300)]
     rows += [(k, "small", f"own {k}\nfooter") for k in range(300, 303)]

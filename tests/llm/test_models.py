@@ -88,6 +88,15 @@ def test_mix_meets_its_targets(spark):
     assert again == taken.sum()
 
 
+def test_repeated_rows_are_taken_one_by_one(spark):
+    rows = [(1, "w " * 500, "a")] * 10 + [(2, "v " * 3000, "b")] + [(k, "u " * k, "c") for k in range(3, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs).groupBy("row.source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    found = {r.source: r for r in mixed.collect()}
+    assert abs(found["a"].taken - found["a"].target) <= 250
+    assert abs(found["c"].taken - found["c"].target) <= 1
+
+
 def test_mix_of_odd_documents(odd_documents, no_documents):
     rows = mixing.mix_sources(odd_documents).collect()
     assert len(rows) == 8 and all(0 <= r.copies <= 3 for r in rows)

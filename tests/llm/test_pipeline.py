@@ -16,6 +16,17 @@ def test_every_stage_hands_documents_on(spark, small_dir, scratch):
     assert docs.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 2048
 
 
+def test_one_copy_keeps_its_whole_text(spark, small_dir):
+    story = "\n".join(" ".join(f"{w}{k}" for w in "this part of the story has some words".split()) for k in range(6))
+    rows = [(k, f"own text of page {k}", "en", "site", 20) for k in range(37)]
+    rows += [(50 + k, f"{story}\nedited on day {k}", "en", "site", 300) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for stage in (corpus_pipeline.drop_boilerplate_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, small_dir)
+    texts = [r.text for r in docs.collect()]
+    assert len(texts) >= 38 and all(story in t for t in texts if "story" in t)
+
+
 def test_stages_take_an_empty_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
