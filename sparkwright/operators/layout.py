@@ -1,5 +1,5 @@
-"""Table layout jobs: fewer files, evenly spread files, routed shards,
-partition profiles and lineage cuts.
+"""Table layout jobs: fewer files, evenly spread files, routed shards and
+lineage cuts.
 
 All of them are plain DataFrame writes; Spark's own shuffle (or its absence,
 for ``coalesce``) does the work.
@@ -83,16 +83,6 @@ def shard_profile(sharded: DataFrame, key: str, num_shards: int) -> DataFrame:
     )
 
 
-def partition_profile(df: DataFrame, value_col: str) -> DataFrame:
-    """Rows, distinct values and largest value of each in-memory partition
-    of ``df`` (partitions without rows are absent)."""
-    return df.groupBy(F.spark_partition_id().alias("partition")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(value_col).alias("n_values"),
-        F.max(value_col).alias("max_value"),
-    )
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the session's reliable checkpoint folder, so
     later steps read the stored result instead of recomputing its inputs."""

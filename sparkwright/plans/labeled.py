@@ -115,6 +115,22 @@ def text_pipeline(num_features: int = 1000, reg_param: float = 0.01) -> Pipeline
     )
 
 
+def save_text_model(training: DataFrame, model_path: str) -> PipelineModel:
+    """Fit the text classifier on good training lines, save it to
+    ``model_path`` (replacing an older model) and load it from there."""
+    text_pipeline().fit(training).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
+
+
+def with_text_scores(texts: DataFrame, model: PipelineModel, *columns: str) -> DataFrame:
+    """``columns`` of ``texts``, the ``probability`` that the label is 1, and
+    the ``prediction``, 1.0 above one half."""
+    p1 = vector_to_array(F.col("probability")).getItem(1)
+    return model.transform(texts).select(
+        *columns, p1.alias("probability"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction")
+    )
+
+
 @dataclass
 class TextModelRun:
     scored: DataFrame  # id, text, probability, prediction
@@ -125,19 +141,13 @@ class TextModelRun:
 
 
 def train_save_score(lines: DataFrame, model_path: str) -> TextModelRun:
-    """Fit the text classifier on the good training lines, save it to
-    ``model_path`` (replacing an older model), reload it and score the good
-    score lines."""
+    """Fit the text classifier on the good training lines, save it, reload it
+    and score the good score lines."""
     train = parse_training_lines(lines)
     score = parse_score_lines(lines)
     training = train.good.cache()
-    model = text_pipeline().fit(training)
-    model.write().overwrite().save(model_path)
-    reloaded = PipelineModel.load(model_path)
-    p1 = vector_to_array(F.col("probability")).getItem(1)
-    scored = reloaded.transform(score.good).select(
-        "id", "text", p1.alias("probability"), F.when(p1 > 0.5, 1.0).otherwise(0.0).alias("prediction")
-    )
+    reloaded = save_text_model(training, model_path)
+    scored = with_text_scores(score.good, reloaded, "id", "text")
     fitted = reloaded.transform(training)
     accuracy = fitted.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     run = TextModelRun(

@@ -8,7 +8,7 @@ before their shuffle, so a hot movie costs one partial row per task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators import layout, observe, sampling, store
+from sparkwright.operators import layout, observe, sampling, similarity, store
 from sparkwright.session import checkpoint_root, read_table, run_folder
 from sparkwright.sources.files import read_delimited, write_text_lines
 
@@ -334,6 +334,51 @@ FROM {DUCK_CLEAN} GROUP BY user_id, movie_id
 """
 
 
+def account_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account with its rating activity: movies rated, mean of the latest
+    rating of each, and the time of the last one.
+
+    Ratings are summed up per user before the join, so an account meets one
+    row whatever its number of ratings."""
+    activity = ratings_latest_upsert(spark, data_dir).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_movies"),
+        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+        F.max("ts").alias("last_ts"),
+    )
+    accounts = read_table(spark, data_dir, "user_accounts").select("user_id", "user_name")
+    return accounts.join(activity, "user_id", "left").select(
+        "user_id", "user_name", F.coalesce("n_movies", F.lit(0)).alias("n_movies"), "mean_rating", "last_ts"
+    )
+
+
+ACCOUNT_RATING_PROFILE_SQL = f"""
+SELECT a.user_id, any_value(a.user_name) AS user_name, count(r.movie_id)::BIGINT AS n_movies,
+       avg(r.rating::DOUBLE) AS mean_rating, max(r.ts) AS last_ts
+FROM user_accounts a LEFT JOIN ({RATINGS_LATEST_UPSERT_SQL}) r USING (user_id) GROUP BY a.user_id
+"""
+
+
+def related_movies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` movies whose raters overlap most with each movie's own."""
+    raters = clean_ratings(_ratings(spark, data_dir)).select("movie_id", "user_id").distinct()
+    found = similarity.top_overlaps(raters, "movie_id", "user_id", k)
+    return found.withColumnRenamed("other", "related_movie_id")
+
+
+RELATED_MOVIES_SQL = f"""
+WITH r AS (SELECT DISTINCT movie_id, user_id FROM {DUCK_CLEAN}),
+n AS (SELECT movie_id, count(*) AS n FROM r GROUP BY movie_id),
+p AS (SELECT a.movie_id, b.movie_id AS related_movie_id, count(*)::BIGINT AS n_shared
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+o AS (SELECT p.*, n_shared / (x.n + y.n - n_shared)::DOUBLE AS overlap
+      FROM p JOIN n x ON x.movie_id = p.movie_id JOIN n y ON y.movie_id = related_movie_id)
+SELECT movie_id, (row_number() OVER (PARTITION BY movie_id
+         ORDER BY overlap DESC, n_shared DESC, related_movie_id))::INTEGER AS rank,
+       related_movie_id, n_shared, overlap
+FROM o QUALIFY rank <= 10
+"""
+
+
 # --------------------------------------------------------------------------
 # sampling and layout
 
@@ -376,20 +421,25 @@ def rebalance_ratings(
     )
 
 
-def movie_partition_profile(
-    spark: SparkSession, data_dir: str, num_partitions: int = 8
+def doubled(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of ratings on a ten-point scale."""
+    points = pc.multiply(pc.cast(batch.column("rating"), pa.float64()), 2.0)
+    columns = [batch.column("user_id"), batch.column("movie_id"), points, batch.column("ts")]
+    return pa.RecordBatch.from_arrays(columns, names=["user_id", "movie_id", "points", "ts"])
+
+
+def ratings_batch_map(
+    spark: SparkSession, data_dir: str, function: Callable[[pa.RecordBatch], pa.RecordBatch] = doubled
 ) -> DataFrame:
-    """Skew diagnostic: hash-partition the ratings by movie into
-    ``num_partitions`` and report each partition's rows, distinct movies and
-    largest movie id, the load a movie-keyed shuffle puts on each task."""
-    movies = _ratings(spark, data_dir).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    # Where a hash partitioning puts a key, without moving the rows there.
-    partition = F.pmod(F.hash("movie_id"), F.lit(num_partitions))
-    return movies.groupBy(partition.alias("partition")).agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count("movie_id").alias("n_movies"),
-        F.max("movie_id").alias("max_movie_id"),
-    )
+    """The ratings mapped by ``function``, which is called once per batch of
+    rows and returns any number of rows with ``user_id``, ``movie_id``,
+    ``points`` and ``ts``."""
+    ratings = _ratings(spark, data_dir)
+    schema = "user_id bigint, movie_id bigint, points double, ts bigint"
+    return layout.map_partitions(ratings, lambda batches: map(function, batches), schema)
+
+
+RATINGS_BATCH_MAP_SQL = "SELECT user_id, movie_id, CAST(rating AS DOUBLE) * 2 AS points, ts FROM ratings"
 
 
 def half_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.operators import store
-from sparkwright.session import run_folder
-from sparkwright.streaming import ingest, wordcount
+from sparkwright.plans import labeled
+from sparkwright.session import read_table, run_folder
+from sparkwright.streaming import ingest, state, wordcount
 from sparkwright.streaming.sources import file_records, text_files
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
@@ -85,6 +86,42 @@ FROM s JOIN e USING (topic, partition, i)
 """
 
 
+def watch_gaps(records: DataFrame, base: str) -> DataFrame:
+    """Offset ranges that are missing from a record stream so far. Progress and
+    the offsets seen are kept under ``base``, so a later call goes on."""
+    offsets = records.select("topic", "partition", "offset")
+    changes = state.fold_by_key(
+        offsets, ["topic", "partition"], state.watch_offsets, state.SEEN_SCHEMA, state.GAP_SCHEMA
+    )
+    table = state.append_to_table(changes, f"{base}/gaps", f"{base}/checkpoint")
+    gap = ["topic", "partition", "gap_from", "gap_until"]
+    return table.groupBy(*gap).agg(F.sum("n_missing").alias("n_missing")).where("n_missing > 0")
+
+
+def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps of ``topic_offset_gaps``, found while the records arrive."""
+    paths = ingest_topic_records(spark, data_dir)
+    return watch_gaps(ingest.stored_stream(spark, paths.table), run_folder(spark, "stream_gaps"))
+
+
+def classify_records(records: DataFrame, model_path: str, base: str) -> DataFrame:
+    """Append the scores of a stream's ``wordfeed`` texts, by the model saved at
+    ``model_path``, to the table under ``base``. A later call scores what is new."""
+    texts = records.where("topic = 'wordfeed' AND value IS NOT NULL").withColumnRenamed("value", "text")
+    model = labeled.PipelineModel.load(model_path)
+    scored = labeled.with_text_scores(texts, model, "partition", "offset", "timestamp", "text")
+    return state.append_to_table(scored, f"{base}/scores", f"{base}/checkpoint")
+
+
+def stream_text_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct text record scored as it arrives, with the text classifier
+    that the labelled lines train."""
+    model_path = run_folder(spark, "text_model")
+    labeled.save_text_model(labeled.parse_training_lines(read_table(spark, data_dir, "labeled_lines")).good, model_path)
+    paths = ingest_topic_records(spark, data_dir)
+    return classify_records(ingest.stored_stream(spark, paths.table), model_path, run_folder(spark, "stream_scores"))
+
+
 def _counted(
     spark: SparkSession, data_dir: str, name: str, build, schema: str, keys: list[str] | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ import glob
 import math
 import os
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ ORACLE_CASES = [
     (ratings.compact_ratings_files, ratings.SAME_RATINGS_SQL, False),
     (ratings.rebalance_ratings, ratings.SAME_RATINGS_SQL, False),
     (ratings.ratings_text_roundtrip, ratings.SAME_RATINGS_SQL, False),
+    (ratings.account_rating_profile, ratings.ACCOUNT_RATING_PROFILE_SQL, False),
+    (ratings.related_movies, ratings.RELATED_MOVIES_SQL, False),
+    (ratings.ratings_batch_map, ratings.RATINGS_BATCH_MAP_SQL, False),
 ]
 
 
@@ -36,7 +40,7 @@ def test_ratings_jobs_match_sql(spark, sf_dir, job, sql, ordered):
     assert_same_rows(job(spark, sf_dir), sf_dir, sql, ordered=ordered)
 
 
-@pytest.mark.parametrize("job,sql,ordered", ORACLE_CASES[:11], ids=lambda x: getattr(x, "__name__", None))
+@pytest.mark.parametrize("job,sql,ordered", ORACLE_CASES[:11] + ORACLE_CASES[14:], ids=lambda x: getattr(x, "__name__", None))
 def test_ratings_jobs_on_odd_rows(spark, data_root, job, sql, ordered):
     odd = f"{data_root}/odd"
     assert_same_rows(job(spark, odd), odd, sql, ordered=ordered)
@@ -125,17 +129,6 @@ def test_text_roundtrip_fails_on_bad_line(spark, scratch):
     assert glob.glob(os.path.join(folder, "*.txt"))
 
 
-def test_movie_partition_profile_follows_hash_routing(spark, sf_dir):
-    out = {r["partition"]: r for r in ratings.movie_partition_profile(spark, sf_dir, 8).collect()}
-    raw = spark.read.parquet(f"{sf_dir}/ratings.parquet")
-    expected = raw.groupBy(F.pmod(F.hash("movie_id"), F.lit(8)).alias("p")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("movie_id").alias("m"), F.max("movie_id").alias("x")
-    ).collect()
-    assert {r["p"]: (r["n"], r["m"], r["x"]) for r in expected} == {
-        p: (r["n_rows"], r["n_movies"], r["max_movie_id"]) for p, r in out.items()
-    }
-
-
 def test_keyed_split_is_disjoint_complete_and_stable(spark, sf_dir):
     from sparkwright.operators.sampling import keyed_split
     from sparkwright.plans.ratings import clean_ratings
@@ -167,3 +160,12 @@ def test_partition_helpers(spark):
 
     out = map_partitions(df, doubled, "id long, name string")
     assert sorted(r["id"] for r in out.collect()) == [2 * i for i in range(20)]
+
+
+def test_batch_function_may_return_any_number_of_rows(spark, sf_dir):
+    def good_ones(batch):
+        doubled = ratings.doubled(batch)
+        return doubled.filter(pc.greater_equal(doubled.column("points"), 9.0))
+
+    good = _ratings(spark, sf_dir).where("rating >= 4.5").count()
+    assert ratings.ratings_batch_map(spark, sf_dir, good_ones).count() == good > 0

@@ -54,10 +54,3 @@ def test_category_slots_list_every_value(spark, sf_dir):
 
 def test_half_stars_match_sql(spark, sf_dir):
     assert_same_rows(ratings.ratings_half_stars(spark, sf_dir), sf_dir, ratings.RATINGS_HALF_STARS_SQL)
-
-
-def test_partition_profile_is_where_a_shuffle_puts_rows(spark, sf_dir):
-    rows = spark.read.parquet(f"{sf_dir}/ratings.parquet").repartition(8, "movie_id")
-    expected = rows.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*"), F.max("movie_id"))
-    found = ratings.movie_partition_profile(spark, sf_dir).select("partition", "n_rows", "max_movie_id")
-    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
