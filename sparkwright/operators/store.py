@@ -2,8 +2,9 @@
 
 Each write adds a snapshot folder (``snapshot-000001``, ...) and never rewrites
 a finished one, so a failed or retried write leaves the earlier ones intact. A
-snapshot holds the complete table (``read_latest``), the rows that changed
-(``read_newest_rows``) or the rows that were new (``append_new``).
+snapshot holds the complete table (``read_latest``) or the rows that changed
+(``read_newest_rows``). Changes are merged into one folder every now and then,
+so readers never meet more than ``MERGE_EVERY`` of them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_PREFIX = "snapshot-"
+#: Snapshots of changed rows after which they are merged.
+MERGE_EVERY = 16
 
 
 def file_system(spark: SparkSession, folder: str):
@@ -59,7 +62,9 @@ def read_newest_rows(
 ) -> DataFrame:
     """Each key's row from the newest finished snapshot that holds the key, or
     an empty table of ``schema``."""
-    paths = [snapshot_path(folder, number) for number in finished_snapshots(spark, folder)]
+    merged = finished_snapshots(spark, merged_folder(folder))[-1:]
+    later = [n for n in finished_snapshots(spark, folder) if not merged or n > merged[0]]
+    paths = [snapshot_path(merged_folder(folder), n) for n in merged] + [snapshot_path(folder, n) for n in later]
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).parquet(*paths)
@@ -68,22 +73,18 @@ def read_newest_rows(
     return rows.groupBy(*keys).agg(newest.alias("row")).select("row.*")
 
 
-def append_new(rows: DataFrame, folder: str, schema: str) -> DataFrame:
-    """Add those distinct ``rows`` that no snapshot holds yet as the next
-    snapshot, and return the rows of all snapshots.
-
-    Adding the same rows again adds nothing, and stored rows are never written
-    again. Numbering skips past unfinished folders left by failed writes, which
-    are never reused or removed."""
-    spark = rows.sparkSession
-    finished = [snapshot_path(folder, n) for n in finished_snapshots(spark, folder)]
-    new = rows.distinct()
-    if finished:
-        new = rows.subtract(spark.read.schema(schema).parquet(*finished))
-    numbers = finished_snapshots(spark, folder, include_unfinished=True)
-    target = snapshot_path(folder, (numbers[-1] + 1) if numbers else 1)
-    new.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(schema).parquet(*finished, target)
+def merged_folder(folder: str) -> str:
+    """Where the merged rows of a table of changes lie."""
+    return f"{folder.rstrip('/')}/merged"
+
+
+def merge_changes(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> None:
+    """Merge the newest rows into one snapshot, numbered like the last one it
+    covers, once ``MERGE_EVERY`` snapshots of changes have come together."""
+    merged = finished_snapshots(spark, merged_folder(folder))[-1:]
+    later = [n for n in finished_snapshots(spark, folder) if not merged or n > merged[0]]
+    if len(later) >= MERGE_EVERY:
+        write_numbered(read_newest_rows(spark, folder, schema, keys), merged_folder(folder), later[-1])
 
 
 def write_numbered(df: DataFrame, folder: str, number: int) -> str:

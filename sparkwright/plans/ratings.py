@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.operators import layout, observe, sampling, similarity, store
+from sparkwright.operators import layout, observe, sampling, similarity
+from sparkwright.operators.buckets import merge_rows
 from sparkwright.session import checkpoint_root, read_table, run_folder
 from sparkwright.sources.files import read_delimited, write_text_lines
 
@@ -301,25 +302,36 @@ SELECT count(*)::BIGINT AS n_rows, sum(rating::DOUBLE) AS rating_total FROM rati
 # latest-rating upsert
 
 
+LATEST_SCHEMA = (
+    "user_id bigint, movie_id bigint, rating float, ts bigint, versions array<struct<ts: bigint, rating: float>>"
+)
+
+
+def latest_per_key(ratings: DataFrame) -> DataFrame:
+    """One row per (user, movie) with its newest rating (ties: the greatest) and
+    all its distinct ``versions``."""
+    versions = ratings.groupBy("user_id", "movie_id").agg(F.collect_set(F.struct("ts", "rating")).alias("versions"))
+    newest = F.array_max("versions")
+    return versions.select("user_id", "movie_id", newest["rating"].alias("rating"), newest["ts"].alias("ts"), "versions")
+
+
 def merge_latest(store_folder: str, batch: DataFrame) -> DataFrame:
-    """Merge a batch of ratings into the keyed store at ``store_folder``.
-
-    The store keeps every distinct valid (user, movie, rating, ts) version, so
-    merging the same rows twice, in another order or in other batches leaves
-    it unchanged, and a merge writes new versions only. Versions are rows, not
-    a list per pair, so a pair may have any number of them. Returns the latest
-    rating per (user, movie)."""
-    incoming = batch.select(*RATING_COLUMNS).where(is_valid())
-    return latest_per_key(store.append_new(incoming, store_folder, RATING_SCHEMA))
-
-
-def latest_per_key(versions: DataFrame) -> DataFrame:
-    """Per (user, movie): rating and ts of the newest version (ties: greatest
-    rating) and the number of distinct versions."""
-    newest = F.max_by(F.struct("rating", "ts"), F.struct("ts", "rating"))
-    return versions.groupBy("user_id", "movie_id").agg(
-        newest.alias("v"), F.count(F.lit(1)).alias("n_versions")
-    ).select("user_id", "movie_id", "v.rating", "v.ts", "n_versions")
+    """Merge a batch of ratings into the table at ``store_folder``, which has
+    one row per (user, movie).
+
+    Merging the same rows twice, in another order or in other batches gives the
+    same table. A merge reads and writes only the buckets of users it has new
+    ratings of. Returns the latest rating per (user, movie) and the number of
+    distinct ones."""
+    table = merge_rows(
+        store_folder,
+        batch.select(*RATING_COLUMNS).where(is_valid()),
+        ["user_id"],
+        LATEST_SCHEMA,
+        latest_per_key,
+        lambda rows: rows.select("user_id", "movie_id", F.inline("versions")).select(*RATING_COLUMNS),
+    )
+    return table.select("user_id", "movie_id", "rating", "ts", F.size("versions").cast("long").alias("n_versions"))
 
 
 def ratings_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def _counted(
     snapshots = f"{base}/snapshots"
     aggregated = build(ingest.stored_stream(spark, paths.table))
     mode = "update" if keys else "complete"
-    wordcount.run_to_snapshots(aggregated, snapshots, f"{base}/checkpoint", mode)
+    wordcount.run_to_snapshots(aggregated, snapshots, f"{base}/checkpoint", mode, keys)
     if keys:
         return store.read_newest_rows(spark, snapshots, schema, keys)
     return store.read_latest(spark, snapshots, schema)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.operators import store
+from sparkwright.operators.buckets import merge_rows
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = "row_key string, family string, qualifier string, version bigint, value binary"
@@ -64,7 +64,12 @@ def load_versioned(store_folder: str, puts: DataFrame) -> DataFrame:
     """Apply cell puts to a versioned store at ``store_folder``: every (row,
     family, qualifier, version) is kept once (of several values, the greatest)
     and older versions are not replaced. Loading the same puts again, or in
-    another order or split, leaves the store unchanged, and a load writes new
-    puts only. Returns the store."""
-    stored = store.append_new(puts.select(*CELL_KEY, "version", "value"), store_folder, CELL_SCHEMA)
-    return stored.groupBy(*CELL_KEY, "version").agg(F.max("value").alias("value"))
+    another order or split, leaves the store unchanged. A load reads and writes
+    only the buckets of rows that it has puts for. Returns the store."""
+    return merge_rows(
+        store_folder,
+        puts.select(*CELL_KEY, "version", "value"),
+        ["row_key"],
+        CELL_SCHEMA,
+        lambda cells: cells.groupBy(*CELL_KEY, "version").agg(F.max("value").alias("value")),
+    )

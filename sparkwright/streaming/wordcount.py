@@ -29,14 +29,25 @@ def words_of(records: DataFrame, topic: str = "wordfeed") -> DataFrame:
 
 
 def run_to_snapshots(
-    aggregated: DataFrame, folder: str, checkpoint: str, output_mode: str = "complete"
+    aggregated: DataFrame,
+    folder: str,
+    checkpoint: str,
+    output_mode: str = "complete",
+    keys: list[str] | None = None,
 ) -> None:
     """Run a streaming aggregation over everything available. Each batch's
     rows, all (``complete``) or the changed ones (``update``), become the
-    snapshot of its batch id."""
+    snapshot of its batch id. With ``keys``, changes are merged now and then."""
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aggregated.schema)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.write_numbered(batch, folder, batch_id)
+        if keys:
+            store.merge_changes(batch.sparkSession, folder, schema, keys)
+
     query = (
         aggregated.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: store.write_numbered(batch, folder, batch_id))
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

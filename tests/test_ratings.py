@@ -76,7 +76,7 @@ def test_upsert_is_idempotent_and_order_free(spark, sf_dir, scratch):
     assert again.exceptAll(full).count() == 0
     assert full.count() == full.select(*key).distinct().count()
     # The third merge brought nothing new and wrote no rows.
-    assert spark.read.parquet(store.snapshot_path(two, 3)).count() == 0
+    assert len(glob.glob(f"{two}/rows-*")) == len(store.finished_snapshots(spark, two)) == 2
 
 
 def test_samples_and_split_laws(spark, sf_dir):

@@ -113,6 +113,21 @@ def test_newest_rows_come_from_the_last_snapshot_with_their_key(spark, scratch):
     assert sorted(tuple(r) for r in got.collect()) == [("a", 2), ("b", 1), ("c", None)]
 
 
+def test_changes_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_EVERY", 3)
+    schema = "word string, n long"
+    for number in range(8):
+        rows = [(f"w{number % 3}", number), (f"only{number}", number)]
+        store.write_numbered(spark.createDataFrame(rows, schema), scratch, number)
+        store.merge_changes(spark, scratch, schema, ["word"])
+    assert store.finished_snapshots(spark, store.merged_folder(scratch)) == [2, 5]
+    newest = store.read_newest_rows(spark, scratch, schema, ["word"])
+    files = {os.path.basename(os.path.dirname(f)) for f in newest.inputFiles()}
+    assert files == {store.SNAPSHOT_PREFIX + f"{n:06d}" for n in (5, 6, 7)}
+    expected = {f"only{k}": k for k in range(8)} | {"w0": 6, "w1": 7, "w2": 5}
+    assert dict(map(tuple, newest.collect())) == expected
+
+
 def test_file_batches_count_each_file_once(spark, scratch):
     watch = os.path.join(scratch, "watch")
     # Made-up text files, one per file_name folder.
