@@ -549,7 +549,9 @@ def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 2, seed: int =
 
     df = assembled(spark, data_dir).select("specimen_id", "vec").cache()
     model = KMeans(k=k, seed=seed, featuresCol="vec", maxIter=100, tol=1e-9).fit(df)
-    return _cluster_rows(spark, df, model, float(model.summary.trainingCost))
+    cost = float(model.summary.trainingCost)
+    df.unpersist()
+    return _cluster_rows(spark, df, model, cost)
 
 
 def specimen_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -565,7 +567,9 @@ def bisecting_clusters(spark: SparkSession, data_dir: str, k: int = 2, seed: int
 
     df = assembled(spark, data_dir).select("specimen_id", "vec").cache()
     model = BisectingKMeans(k=k, seed=seed, featuresCol="vec").fit(df)
-    return _cluster_rows(spark, df, model, float(model.summary.trainingCost))
+    cost = float(model.summary.trainingCost)
+    df.unpersist()
+    return _cluster_rows(spark, df, model, cost)
 
 
 def specimen_bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:

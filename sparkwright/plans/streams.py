@@ -236,3 +236,29 @@ def file_batch_word_count(spark: SparkSession, watch_folder: str) -> DataFrame:
     stored = spark.read.schema("file_name string, word string, n bigint").parquet(f"{base}/counts")
     # A file split over several batches (several part files) adds up.
     return stored.groupBy("file_name", "word").agg(F.sum("n").alias("n"))
+
+
+def write_text_files(spark: SparkSession, data_dir: str) -> str:
+    """One text file per ``file_name`` of ``text_lines``, lines in line order."""
+    folder = run_folder(spark, "text_files")
+    (
+        read_table(spark, data_dir, "text_lines")
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "line_no")
+        .select("file_name", "value")
+        .write.partitionBy("file_name")
+        .text(folder)
+    )
+    return folder
+
+
+def text_lines_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_batch_word_count`` of the files that ``text_lines`` came from."""
+    return file_batch_word_count(spark, write_text_files(spark, data_dir))
+
+
+FILE_BATCH_WORD_COUNT_SQL = """
+SELECT file_name, word, count(*)::BIGINT AS n
+FROM (SELECT file_name, unnest(string_split(value, ' ')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY file_name, word
+"""

@@ -20,6 +20,7 @@ from sparkwright.functions.stats import chi2_sf
 from sparkwright.operators import evaluation
 from sparkwright.operators.layout import report, stored
 from sparkwright.operators.sampling import keyed_split
+from sparkwright.operators.layout import stored
 from sparkwright.session import read_table
 
 LINE_KEY = ["file_name", "line_no"]
@@ -102,8 +103,8 @@ def _with_vectors(rows: DataFrame) -> DataFrame:
 
 def stand_in_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary lines with ``score`` = sum of their values and their label."""
-    rows = kind_rows(spark, data_dir, "binary")
-    return rows.select(
+    lines = read_table(spark, data_dir, "svm_lines").where(F.col("file_name").startswith("binary-"))
+    return parse_libsvm(lines).select(
         F.aggregate("values", F.lit(0.0), lambda a, x: a + x).alias("score"), "label"
     )
 
@@ -180,53 +181,47 @@ def chi_square_features(rows: DataFrame) -> DataFrame:
     against the label: ``slot``, ``statistic``, ``degrees_of_freedom``,
     ``p_value``, for every slot below the kind's size.
 
-    Counted from the sparse pairs: non-zero cells come from the stored pairs,
-    the zero cell of a (slot, label) is the label's line count minus that
-    slot's non-zero lines, so absent slots cost nothing. The statistic uses
-    sum((o - e)^2 / e) = N * sum(o^2 / (r c)) - N over the non-empty cells;
-    only the per-slot statistic reaches the p-value helper."""
+    Counted from the stored pairs. With N lines, the statistic is
+    N * sum(o^2 / (r c)) - N over the cells of a slot, where a value has r lines
+    and a label c. The cells of absent pairs come from the labels' own counts:
+    where a slot has n non-zero lines, z of them with the label, they add up to
+    (N - 2 n + sum(z^2 / c)) / (N - n). So absent slots cost nothing, and only
+    three totals reach the caller."""
     spark = rows.sparkSession
     lines = rows.select("label", "size", "indices", "values").cache()
+    n_lines, n_labels, size = lines.agg(
+        F.count(F.lit(1)), F.count_distinct("label"), F.coalesce(F.max("size"), F.lit(0))
+    ).first()
     labels = lines.groupBy("label").agg(F.count(F.lit(1)).alias("c"))
-    # One row per distinct label: a handful for a classification target.
-    label_totals = [(float(r["label"]), int(r["c"])) for r in labels.collect()]
-    n_labels = len(label_totals)
-    n_lines = sum(c for _, c in label_totals)
-    size = lines.agg(F.max("size")).first()[0] or 0
-    pairs = lines.select("label", F.inline(F.arrays_zip("indices", "values")))
-    nonzero = pairs.where(F.col("values") != 0.0).select(
-        F.col("indices").cast("int").alias("slot"), F.col("values").alias("v"), "label"
-    )
-    nz_cells = nonzero.groupBy("slot", "v", "label").agg(F.count(F.lit(1)).alias("o"))
-    label_array = F.array(
-        *[F.struct(F.lit(lab).alias("label"), F.lit(c).cast("long").alias("c")) for lab, c in label_totals]
-    )
-    slot_labels = spark.range(size).select(
-        F.col("id").cast("int").alias("slot"), F.inline(label_array)
+    pairs = lines.select("label", F.inline(F.arrays_zip("indices", "values"))).where(F.col("values") != 0.0)
+    cells = (
+        pairs.groupBy(F.col("indices").cast("int").alias("slot"), F.col("values").alias("v"), "label")
+        .agg(F.count(F.lit(1)).alias("o"))
+        .join(labels, "label")
     )
-    nz_per_label = nz_cells.groupBy("slot", "label").agg(F.sum("o").alias("nz"))
-    zero_cells = (
-        slot_labels.join(nz_per_label, ["slot", "label"], "left")
-        .select("slot", F.lit(0.0).alias("v"), "label", (F.col("c") - F.coalesce("nz", F.lit(0))).alias("o"))
-        .where(F.col("o") > 0)
+    part = F.col("o").cast("double") * F.col("o") / F.col("c")
+    by_value = cells.groupBy("slot", "v").agg(F.sum("o").alias("r"), F.sum(part).alias("q"))
+    nonzero = by_value.groupBy("slot").agg(
+        F.sum(F.col("q") / F.col("r")).alias("s"), F.count(F.lit(1)).alias("n_values"), F.sum("r").alias("n")
     )
-    cells = nz_cells.unionByName(zero_cells)
-    row_totals = cells.groupBy("slot", "v").agg(F.sum("o").alias("r"))
-    scored = cells.join(row_totals, ["slot", "v"]).join(F.broadcast(labels), "label")
-    per_slot = scored.groupBy("slot").agg(
-        F.sum(F.col("o").cast("double") ** 2 / (F.col("r") * F.col("c"))).alias("s"),
-        F.count_distinct("v").alias("n_values"),
+    by_label = cells.groupBy("slot", "label").agg(F.sum("o").alias("o"), F.first("c").alias("c"))
+    overlap = by_label.groupBy("slot").agg(F.sum(part).alias("z"))
+    slots = spark.range(size).select(F.col("id").cast("int").alias("slot"))
+    n, absent = F.coalesce("n", F.lit(0)), F.lit(n_lines) - F.coalesce("n", F.lit(0))
+    zeros = F.when(absent > 0, (n_lines - 2 * n + F.coalesce("z", F.lit(0.0))) / absent).otherwise(0.0)
+    total = F.coalesce("s", F.lit(0.0)) + zeros
+    values = F.coalesce("n_values", F.lit(0)) + (absent > 0).cast("int")
+    staged = slots.join(nonzero, "slot", "left").join(overlap, "slot", "left").select(
+        "slot",
+        F.greatest(n_lines * total - n_lines, F.lit(0.0)).alias("statistic"),
+        ((values - 1) * (n_labels - 1)).cast("int").alias("degrees_of_freedom"),
     )
-    stat = F.greatest(F.lit(n_lines) * F.col("s") - F.lit(n_lines), F.lit(0.0))
-    dof = ((F.col("n_values") - 1) * (n_labels - 1)).cast("int")
-    staged = per_slot.select("slot", stat.alias("statistic"), dof.alias("degrees_of_freedom"))
-    result = staged.select(
+    return staged.select(
         "slot",
         F.when(F.col("degrees_of_freedom") > 0, F.col("statistic")).otherwise(0.0).alias("statistic"),
         "degrees_of_freedom",
         chi2_sf(F.col("statistic"), F.col("degrees_of_freedom")).alias("p_value"),
     )
-    return result
 
 
 def svm_chi_square_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,6 +238,30 @@ def select_top_slots(tests: DataFrame, top: int) -> list[int]:
     return sorted(int(r["slot"]) for r in best.collect())
 
 
+def false_discovery_threshold(tests: DataFrame, rate: float) -> float:
+    """Largest p-value bound that keeps the expected share of wrong selections
+    at ``rate``: with m tests, the largest t that equals ``rate`` / m times the
+    number of p-values up to t.
+
+    Stepping down from ``rate``, each pass counts the p-values under the last
+    bound, so nothing is sorted or collected. A p-value of null never passes."""
+    bound, count = rate, -1
+    total = tests.count()
+    while total:
+        passed = tests.where(F.col("p_value") <= bound).count()
+        if passed == count:
+            break
+        bound, count = rate * passed / total, passed
+    return bound
+
+
+def svm_false_discovery_slots(spark: SparkSession, data_dir: str, rate: float = 0.05) -> DataFrame:
+    """The binary-kind slots that depend on the label, with at most ``rate`` of
+    them expected to be there by chance."""
+    tests = stored(chi_square_features(kind_rows(spark, data_dir, "binary")), "slot-tests")
+    return tests.where(F.col("p_value") <= false_discovery_threshold(tests, rate))
+
+
 def svm_chi_square_select(spark: SparkSession, data_dir: str, top: int = 2) -> DataFrame:
     """Each binary-kind line reduced to the ``top`` slots most dependent on
     the label."""

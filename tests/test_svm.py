@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -120,3 +121,23 @@ def test_train_validation_grid(spark, sf_dir):
     best = [r for r in rows if r["is_best"]][0]
     assert best["validation_rmse"] == min(r["validation_rmse"] for r in rows)
     assert scored.count() > 0
+
+
+def stepped_up(p_values, rate):
+    """All p-values up to the last one that lies under its rank's bound."""
+    ranked = sorted(p for p in p_values if p is not None)
+    passing = [p for rank, p in enumerate(ranked, 1) if p <= rate * rank / len(p_values)]
+    return sorted(p for p in ranked if passing and p <= passing[-1])
+
+
+def test_false_discovery_selection_equals_plain_python(spark, sf_dir):
+    draw = random.Random(6)
+    for case in range(6):
+        values = [draw.choice([0.001, 0.01, 0.02, draw.random() ** 3, None]) for _ in range(draw.choice([1, 20, 60]))]
+        tests = spark.createDataFrame([(v,) for v in values], "p_value double")
+        bound = svm.false_discovery_threshold(tests, 0.1)
+        assert sorted(v for v in values if v is not None and v <= bound) == stepped_up(values, 0.1), case
+    assert svm.false_discovery_threshold(tests.where("false"), 0.1) == 0.1
+    found = sorted(r.p_value for r in svm.svm_false_discovery_slots(spark, sf_dir).collect())
+    everything = [r.p_value for r in svm.svm_chi_square_features(spark, sf_dir).collect()]
+    assert found == pytest.approx(stepped_up(everything, 0.05))
