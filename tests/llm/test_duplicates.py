@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -111,6 +112,44 @@ def test_texts_are_compared_by_their_signatures(odd_documents, no_documents):
     assert no_documents.select(same).count() == 0
 
 
+def edited_stories(count: int, seed: int) -> list[str]:
+    """Made-up stories, most of them earlier ones with some words replaced."""
+    draw, texts = random.Random(seed), []
+    words = "the a is was red old house cat tree hill river night song stone bread king road field".split()
+    for _ in range(count):
+        story = draw.choices(words, k=draw.randint(5, 90))
+        if texts and draw.random() < 0.7:
+            story = draw.choice(texts).split()
+            for _ in range(draw.randint(0, 3)):
+                story[draw.randrange(len(story))] = draw.choice(words)
+        texts.append(" ".join(story))
+    return texts
+
+
+@pytest.mark.parametrize("group_sets", [4, 500])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, group_sets):
+    monkeypatch.setattr(spotsigs, "GROUP_SETS", group_sets)
+    texts = edited_stories(150, group_sets)
+    sets = [spotsigs.spot_signatures(t) for t in texts]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if group[i] != group[j] and spotsigs.likeness(sets[i], sets[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in spotsigs.similar_groups(docs).collect()}
+    assert [found[k] for k in range(len(texts))] == group
+    assert 10 < len(set(group)) < 140
+
+
+def test_similar_groups_of_odd_documents(odd_documents, no_documents):
+    rows = spotsigs.similar_groups(odd_documents).collect()
+    groups = {r.doc_id: r.group_id for r in rows}
+    assert len(rows) == 8 and groups[1] == 1 and groups[2] == groups[3] == 2 and groups[None] is None
+    assert spotsigs.similar_groups(no_documents).count() == 0
+
+
 def test_signatures_cover_texts_without_common_words():
     draw = random.Random(3)
     words, others = ([f"w{draw.randrange(10**6)}" for _ in range(400)] for _ in range(2))
