@@ -19,7 +19,10 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkwright.functions.stats import chi2_sf
+from sparkwright.functions.text import whitespace_terms
 from sparkwright.operators.layout import report, stored
+from sparkwright.plans.svm import false_discovery_threshold
 from sparkwright.session import read_table, run_folder
 
 LINE_KEY = ["file_name", "line_no"]
@@ -215,3 +218,31 @@ def text_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean two-fold AUC of each setting, the best flagged (and saved)."""
     lines = read_table(spark, data_dir, "labeled_lines")
     return cross_validate_text(lines, run_folder(spark, "text_cv_model"))[0]
+
+
+def signal_words(training: DataFrame, rate: float = 0.05) -> DataFrame:
+    """Chi-square test of every word of ``text`` against ``label`` (0 or 1).
+
+    Per word: the lines that hold it, those of them with label 1, the statistic
+    (0 where all lines, or none, have the word or the label) and whether the word
+    is selected, with ``rate`` of the selected ones expected to be chance finds.
+    Only totals reach the caller, and common words are summed up per task."""
+    n, positive = training.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    words = training.select("label", F.explode(F.array_distinct(whitespace_terms("text"))).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("label").cast("long").alias("n_positive")
+    )
+    # Observed and expected counts differ by the same amount in all four cells.
+    totals = [(r, c) for r in (F.col("n_lines"), n - F.col("n_lines")) for c in (positive, n - positive)]
+    difference = F.col("n_positive") - F.col("n_lines") * positive / n if n else F.lit(0.0)
+    statistic = sum(F.try_divide(difference * difference * n, r * F.lit(c)) for r, c in totals)
+    tests = counts.withColumn("chi_square", F.coalesce(statistic, F.lit(0.0)))
+    tests = stored(tests.withColumn("p_value", chi2_sf(F.col("chi_square"), F.lit(1))), "word-tests")
+    selected = F.col("p_value") <= false_discovery_threshold(tests, rate)
+    return tests.select("word", "n_lines", "n_positive", "chi_square", selected.alias("selected"))
+
+
+def label_signal_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the good training lines, and which of them tell the labels
+    apart."""
+    return signal_words(parse_training_lines(read_table(spark, data_dir, "labeled_lines")).good)

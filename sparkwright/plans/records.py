@@ -9,9 +9,9 @@ DataFrame logic takes and returns tables; ``sources.jdbc`` and
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.time import local_day_bounds
@@ -155,6 +155,28 @@ CELL_CURRENT_PROFILE_SQL = (
 )
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each profile has been in, with the versions between
+    which it held; the last one is that of ``cell_current_profile``."""
+    return cell_model.cell_history(read_table(spark, data_dir, "cell_versions"), PROFILE_CELLS)
+
+
+def _duck_past_cell(name: str) -> str:
+    return f"decode(last_value({name} IGNORE NULLS) OVER (PARTITION BY row_key ORDER BY version)) AS {name}"
+
+
+_DUCK_CELL_VALUES = ", ".join(
+    f"max(value) FILTER (WHERE family = '{f}' AND qualifier = '{q}') AS {n}" for n, (f, q) in PROFILE_CELLS.items()
+)
+PROFILE_HISTORY_SQL = f"""
+WITH v AS (SELECT row_key, version, {_DUCK_CELL_VALUES} FROM cell_versions
+           WHERE (family, qualifier) IN ({", ".join(map(str, PROFILE_CELLS.values()))}) GROUP BY row_key, version)
+SELECT row_key, version AS valid_from, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to,
+       {", ".join(map(_duck_past_cell, PROFILE_CELLS))}
+FROM v
+"""
+
+
 def cell_versioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every cell put into a fresh versioned store and return its
     contents: each (row, column, version) once, older versions kept."""
@@ -203,6 +225,56 @@ FROM syslog
 """
 
 
+#: Silence after which a user's next row starts a new session.
+SESSION_GAP = timedelta(minutes=30)
+
+
+def user_sessions(log: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Sessions of rows with ``user_name``, ``host`` and ``insert_ts``: rows of
+    one user, each at most ``gap`` after the one before it. Rows without a user
+    or a time are left out; a host of null is not counted.
+
+    A user's rows within one stretch of length ``gap`` always share a session. So
+    they are summed up first, and only one row per user and stretch is put in
+    order, however many rows a user has."""
+    time, length = F.unix_micros("insert_ts"), max(gap // timedelta(microseconds=1), 1)
+    stretch = ["user_name", "stretch"]
+    by_host = (
+        log.where(F.col("user_name").isNotNull() & F.col("insert_ts").isNotNull())
+        .groupBy("user_name", (time - F.pmod(time, F.lit(length))).alias("stretch"), "host")
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    stretches = by_host.groupBy(*stretch).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("user_name").orderBy("stretch")
+    silence = F.col("first") - F.lag("last").over(in_order)
+    begins = F.when(silence.isNull() | (silence > length), F.col("first"))
+    session = stretches.withColumn("begins", begins).select(
+        *stretch, F.last("begins", ignorenulls=True).over(in_order).alias("session")
+    )
+    return by_host.join(session, stretch).groupBy("user_name", "session").agg(
+        F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("n").alias("n_rows"),
+        F.count_distinct("host").alias("n_hosts"),
+    ).select("user_name", F.timestamp_micros("session").alias("session_start"), "session_end", "n_rows", "n_hosts")
+
+
+def syslog_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each user of the audit log was active, and on how many hosts."""
+    log = read_table(spark, data_dir, "syslog")
+    return user_sessions(log.select("user_name", "host", parse_log_time(F.col("insert_time")).alias("insert_ts")))
+
+
+SYSLOG_USER_SESSIONS_SQL = f"""
+WITH r AS (SELECT user_name, host, {_DUCK_TIME.format(c='insert_time')} AS t FROM syslog),
+b AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_name ORDER BY t) > INTERVAL 30 MINUTE, true) AS begins
+      FROM r WHERE t IS NOT NULL AND user_name IS NOT NULL),
+s AS (SELECT *, sum(begins::INT) OVER (PARTITION BY user_name ORDER BY t) AS session FROM b)
+SELECT user_name, min(t) AS session_start, max(t) AS session_end, count(*)::BIGINT AS n_rows,
+       count(DISTINCT host)::BIGINT AS n_hosts
+FROM s GROUP BY user_name, session
+"""
+
+
 def user_counts(log: DataFrame) -> DataFrame:
     """Rows per user name exactly as stored (null is one group)."""
     return log.groupBy("user_name").agg(F.count(F.lit(1)).alias("count"))

@@ -9,7 +9,9 @@ aggregation per row key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.buckets import merge_rows
@@ -45,6 +47,49 @@ def cells_to_columns(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> D
     return cells.groupBy("row_key").agg(*aggs)
 
 
+#: Milliseconds of versions that one task fills in for a row key: an hour.
+SLICE = 3_600_000
+
+
+def cell_history(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per row key and period in which none of its cells changed:
+    ``valid_from``, ``valid_to`` (null for the present) and, for each output
+    column, the value of its ``(family, qualifier)`` cell in that period.
+
+    Every version of a chosen cell starts a period, even if it repeats the value
+    before it. Of several values of one version the greatest counts. Values are
+    carried forward within slices of time and from slice to slice, so that a row
+    key with a long history is filled in by many tasks."""
+    hits = {n: (F.col("family") == f) & (F.col("qualifier") == q) for n, (f, q) in columns.items()}
+    # A struct tells a cell that holds null from a cell that is not there.
+    versions = (
+        cells.where(reduce(Column.__or__, hits.values()))
+        .groupBy("row_key", F.floor(F.col("version") / SLICE).alias("slice"), "version")
+        .agg(*(F.max(F.when(hit, F.struct("value"))).alias(name) for name, hit in hits.items()))
+    )
+    ends = versions.groupBy("row_key", "slice").agg(
+        F.min("version").alias("first_version"),
+        *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("version"))).alias(name) for name in columns),
+    )
+    by_slice = Window.partitionBy("row_key").orderBy("slice")
+    before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        "row_key",
+        "slice",
+        F.lead("first_version").over(by_slice).alias("next_version"),
+        *(F.last(name, ignorenulls=True).over(before).alias(f"{name}_before") for name in columns),
+    )
+    within = Window.partitionBy("row_key", "slice").orderBy("version")
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    values = {n: F.coalesce(F.last(n, ignorenulls=True).over(upto), F.col(f"{n}_before")) for n in columns}
+    return versions.join(carried, ["row_key", "slice"]).select(
+        "row_key",
+        F.col("version").alias("valid_from"),
+        F.coalesce(F.lead("version").over(within), "next_version").alias("valid_to"),
+        *(utf8_text(value["value"]).alias(name) for name, value in values.items()),
+    )
+
+
 def to_cells(
     rows: DataFrame, row_key: Column, family: str, columns: dict[str, Column]
 ) -> DataFrame:

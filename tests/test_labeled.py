@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+import re
 
 import pytest
 
@@ -67,3 +69,42 @@ def test_cross_validation_grid(spark, sf_dir, scratch):
     assert all(0.0 <= r["mean_auc"] <= 1.0 for r in rows)
     best = [r for r in rows if r["is_best"]][0]
     assert best["mean_auc"] == max(r["mean_auc"] for r in rows)
+
+
+def plain_signal_words(rows, rate):
+    """The same tests and selection, one word and one rank after the other."""
+    n, positive = len(rows), sum(label for _, label in rows)
+    lines = {}
+    for text, label in rows:
+        for word in set(re.split(r"[ \t\n\x0b\f\r]", text.lower())) - {""}:
+            lines.setdefault(word, []).append(label)
+    tests = {}
+    for word, labels in lines.items():
+        statistic = 0.0
+        for has, size in ((True, len(labels)), (False, n - len(labels))):
+            for label, total in ((1, positive), (0, n - positive)):
+                with_word = labels.count(label)
+                observed, expected = with_word if has else total - with_word, size * total / n
+                statistic += (observed - expected) ** 2 / expected if expected else 0.0
+        tests[word] = (len(labels), labels.count(1), statistic, math.erfc(math.sqrt(statistic / 2)))
+    ranked = sorted(t[3] for t in tests.values())
+    last = max([p for k, p in enumerate(ranked, 1) if p <= rate * k / len(ranked)], default=-1.0)
+    return {word: (*t[:3], t[3] <= last) for word, t in tests.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_signal_words_equal_plain_python(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    good = labeled.labeled_lines_parse(spark, d).collect()
+    expected = plain_signal_words([(r.text, r.label) for r in good], 0.05)
+    found = {r.word: tuple(r)[1:] for r in labeled.label_signal_words(spark, d).collect()}
+    assert found.keys() == expected.keys() and any(t[3] for t in found.values())
+    for word, (*counts, statistic, selected) in expected.items():
+        assert found[word] == (*counts, pytest.approx(statistic, rel=1e-9, abs=1e-9), selected), word
+
+
+def test_signal_words_without_a_choice(spark):
+    # Made-up lines: one label only, a word on every line, repeated lines, no lines.
+    lines = spark.createDataFrame([("A a b", 1.0), ("a", 1.0), ("a", 1.0)], "text string, label double")
+    assert sorted(map(tuple, labeled.signal_words(lines).collect())) == [("a", 3, 3, 0.0, False), ("b", 1, 1, 0.0, False)]
+    assert labeled.signal_words(lines.where("false")).count() == 0

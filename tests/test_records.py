@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ ORACLE_CASES = [
     (records.cell_latest_cells, records.CELL_LATEST_CELLS_SQL),
     (records.cell_current_profile, records.CELL_CURRENT_PROFILE_SQL),
     (records.cell_versioned_load, records.CELL_VERSIONED_LOAD_SQL),
+    (records.profile_history, records.PROFILE_HISTORY_SQL),
+    (records.syslog_user_sessions, records.SYSLOG_USER_SESSIONS_SQL),
     (records.syslog_time_parse, records.SYSLOG_TIME_PARSE_SQL),
     (records.syslog_user_counts_json, records.SYSLOG_USER_COUNTS_JSON_SQL),
     (records.syslog_append_load, records.SYSLOG_APPEND_LOAD_SQL),
@@ -101,3 +103,47 @@ def test_local_day_bounds_and_conversions(spark):
         F.date_format(utc_to_local(F.col("t"), "+08:00"), "yyyy-MM-dd HH:mm:ss").alias("l"),
     ).first()
     assert (row["u"], row["l"]) == ("2018-11-02 16:00:00", "2018-11-03 08:00:00")
+
+
+def test_last_period_is_the_current_profile(spark, sf_dir):
+    columns = ["row_key", *records.PROFILE_CELLS]
+    last = records.profile_history(spark, sf_dir).where("valid_to IS NULL").select(*columns)
+    assert sorted(last.collect(), key=str) == sorted(records.cell_current_profile(spark, sf_dir).collect(), key=str)
+
+
+def test_history_across_slices(spark):
+    # Made-up cells: hours apart and together, a repeated value, an empty one and one of another family.
+    hour = cell_model.SLICE
+    rows = [
+        ("r", "f", "a", 5, b"1"),
+        ("r", "f", "a", 5, b"1"),
+        ("r", "f", "b", 7, b"x"),
+        ("r", "f", "a", 3 * hour, b"1"),
+        ("r", "f", "b", 3 * hour + 1, b""),
+        ("r", "g", "a", 2 * hour, b"other"),
+        ("s", "g", "a", 1, b"other"),
+    ]
+    cells = spark.createDataFrame([(*r[:4], bytearray(r[4])) for r in rows], cell_model.CELL_SCHEMA)
+    columns = {"a": ("f", "a"), "b": ("f", "b")}
+    assert sorted(map(tuple, cell_model.cell_history(cells, columns).collect())) == [
+        ("r", 5, 7, "1", None),
+        ("r", 7, 3 * hour, "1", "x"),
+        ("r", 3 * hour, 3 * hour + 1, "1", "x"),
+        ("r", 3 * hour + 1, None, "1", ""),
+    ]
+    assert cell_model.cell_history(cells.where("false"), columns).count() == 0
+
+
+def test_sessions_end_after_the_gap(spark):
+    start = datetime(2024, 2, 1, 23, 50)
+    after = lambda seconds: start + timedelta(seconds=seconds)
+    # Made-up rows: 60 s is still the same session, a microsecond more is not.
+    rows = [("u", "h", after(s)) for s in (0, 60, 60, 120)] + [("u", None, after(120))]
+    rows += [("u", "i", after(180.000001)), ("", "h", after(0)), (None, "h", after(0)), ("u", "h", None)]
+    log = spark.createDataFrame(rows, "user_name string, host string, insert_ts timestamp")
+    found = records.user_sessions(log, timedelta(seconds=60))
+    assert sorted(map(tuple, found.collect())) == [
+        ("", after(0), after(0), 1, 1),
+        ("u", after(0), after(120), 5, 1),
+        ("u", after(180.000001), after(180.000001), 1, 1),
+    ]
