@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkwright.operators import store
 from sparkwright.plans import labeled
 from sparkwright.session import read_table, run_folder
-from sparkwright.streaming import ingest, state, wordcount
+from sparkwright.streaming import delivery, ingest, state, wordcount
 from sparkwright.streaming.sources import file_records, text_files
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bigint"
@@ -104,6 +104,22 @@ def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return watch_gaps(ingest.stored_stream(spark, paths.table), run_folder(spark, "stream_gaps"))
 
 
+def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lost, redelivered and late records per partition of the log, counted while
+    it is read, copies included. Missing ranges are reported as they appear."""
+    records = file_records(spark, data_dir, "topic_records.parquet")
+    return delivery.watch_delivery(records, run_folder(spark, "delivery_audit"))
+
+
+STREAM_DELIVERY_AUDIT_SQL = """
+WITH o AS (SELECT topic, partition, "offset", min("timestamp") AS t, count(*) AS n FROM topic_records GROUP BY ALL),
+l AS (SELECT *, epoch_us(max(t) OVER (PARTITION BY topic, partition ORDER BY "offset")) - epoch_us(t) AS late FROM o)
+SELECT topic, partition, count(*)::BIGINT AS n_records, (sum(n) - count(*))::BIGINT AS n_redelivered,
+       max("offset") - min("offset") + 1 - count(*) AS n_missing, max(late) AS max_late_us
+FROM l GROUP BY topic, partition
+"""
+
+
 def classify_records(records: DataFrame, model_path: str, base: str) -> DataFrame:
     """Append the scores of a stream's ``wordfeed`` texts, by the model saved at
     ``model_path``, to the table under ``base``. A later call scores what is new."""

@@ -19,8 +19,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 Fold = Callable[[tuple, Iterator[pd.DataFrame], tuple | None], tuple[tuple, pd.DataFrame]]
 
 
-def fold_by_key(stream: DataFrame, keys: list[str], fold: Fold, state_schema: str, schema: str) -> DataFrame:
-    """The rows that ``fold`` emits, in append mode. State never expires."""
+def fold_by_key(
+    stream: DataFrame, keys: list[str], fold: Fold, state_schema: str, schema: str, mode: str = "append"
+) -> DataFrame:
+    """The rows that ``fold`` emits, in output mode ``mode``. State never expires."""
 
     def update(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         after, emitted = fold(key, rows, state.get if state.exists else None)
@@ -28,7 +30,7 @@ def fold_by_key(stream: DataFrame, keys: list[str], fold: Fold, state_schema: st
         yield emitted
 
     return stream.groupBy(*keys).applyInPandasWithState(
-        update, schema, state_schema, "append", GroupStateTimeout.NoTimeout
+        update, schema, state_schema, mode, GroupStateTimeout.NoTimeout
     )
 
 
