@@ -130,8 +130,10 @@ def judge_urls(
     """Each row of ``pages`` as struct ``row`` with its url's ``host``,
     ``path``, the ``rule`` that decides (null: none fits) and the ``verdict``.
 
-    The longest fitting rule decides; a URL that is in no rule gets
-    ``otherwise``, as does a null or malformed one. No row is shuffled."""
+    The longest fitting rule decides, and of equally long ones that with the
+    longer host; a URL that is in no rule gets ``otherwise``, as does a null or
+    malformed one. Repeated rows are judged alike, whole URLs whatever their
+    length, and an empty table gives an empty result. No row is shuffled."""
     name = publish_rules(pages.sparkSession, rules)
 
     @F.arrow_udf("struct<rule: string, verdict: string>")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -218,3 +219,31 @@ def test_boilerplate_of_odd_documents(odd_documents, no_documents):
     assert cut.columns == [*odd_documents.columns, "dropped_lines"]
     assert sorted(map(str, cut.drop("dropped_lines").collect())) == sorted(map(str, odd_documents.collect()))
     assert boilerplate.drop_boilerplate(no_documents).count() == 0
+
+
+def plain_common_lines(pages, share, least):
+    """Lines on more than ``share`` of the pages, each a set of lines."""
+    counts = Counter(line for page in pages for line in page)
+    return {line for line, n in counts.items() if n >= least and n - least + 1 > share * len(pages)}
+
+
+def test_dropped_lines_equal_plain_python(spark):
+    draw = random.Random(12)
+    # Made-up pages: own lines of many words, and menu lines of one word that some share.
+    rows = []
+    for number in range(240):
+        own = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(12)) for _ in range(3)]
+        menu = [f" menu{k} " for k in range(9) if draw.random() < 0.3 / (k + 1) ** 2]
+        rows.append((number, "\n".join(draw.sample(own + menu + [""], len(own + menu) + 1)), draw.choice(["a", "b", None])))
+    rows += rows[:5]
+    expected = []
+    for site in ("a", "b", None):
+        texts = {text for _, text, of in rows if of == site}
+        common = plain_common_lines([{x.strip() for x in t.split("\n")} - {""} for t in texts], 0.02, 3)
+        assert 1 < len(common) < 9
+        for number, text, of in rows:
+            if of == site:
+                expected.append((number, "\n".join(x for x in text.split("\n") if x.strip() not in common)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = boilerplate.drop_boilerplate(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found)) == sorted(expected)

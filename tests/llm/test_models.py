@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -131,6 +132,33 @@ def test_longest_rule_decides(spark):
     assert url_rules.judge_urls(pages, []).where("rule is null").count() == len(urls)
 
 
+def plain_verdict(url, rules):
+    """The same decision, one rule after the other."""
+    head, found, rest = (url or "").partition("://")
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host):])[0]
+    host = host.lower()
+    fits = [(len(h + p), len(h), h + p, v) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    *_, rule, verdict = max(fits, default=(None, "allow"))
+    return host, path, rule, verdict
+
+
+def test_verdicts_equal_plain_python(spark):
+    draw = random.Random(6)
+    name = lambda parts, most, by: by.join(draw.choices(parts, k=draw.randint(1, most)))
+    # Made-up rules and URLs of few names, so that many rules fit; one URL is very long and rows repeat.
+    rules = {(name("abc", 3, "."), "/" + name("xy", 3, "/")): draw.choice(["allow", "block"]) for _ in range(60)}
+    rules = [(verdict, *rule) for rule, verdict in rules.items()]
+    urls = [f"http://{name('abcA', 4, '.')}/{name('xyz', 5, '/')}{draw.choice(['', '?x/y', '#/x'])}" for _ in range(400)]
+    urls += urls[:9] + [None, "", "http://a/x" + "/y" * 200_000]
+    pages = spark.createDataFrame([(k, u, "h", "r") for k, u in enumerate(urls)], "row long, url string, host string, rule string")
+    judged = url_rules.judge_urls(pages, rules)
+    found = {r["row"]["row"]: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
+    assert found == {k: plain_verdict(url, rules) for k, url in enumerate(urls)}
+    assert len({r[2] for r in found.values()}) > 10
+    assert url_rules.judge_urls(pages.where("false"), rules).count() == 0
+
+
 def test_digest_collisions_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(url_rules.xxhash, "xxh64_intdigest", lambda key: len(key))
     name = url_rules.publish_rules(spark, [("block", "a.b", "/"), ("allow", "c.d", "/")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from sparkwright.operators.layout import stored
 
 
 def test_every_stage_hands_documents_on(spark, small_dir, scratch):
@@ -31,3 +32,14 @@ def test_stages_take_an_empty_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_stages_take_odd_documents(spark, odd_documents, small_dir):
+    docs = odd_documents.selectExpr("doc_id", "text", "lang", "source", "size AS n_chars")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES):
+        kept = stored(stage(spark, docs, small_dir), "odd-stage")
+        if number < len(corpus_pipeline.STAGES) - 1:
+            assert kept.columns == docs.columns
+            assert {r.doc_id for r in kept.collect()} <= {r.doc_id for r in docs.collect()}
+            docs = kept
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()}
