@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.operators import store
 from sparkwright.plans import labeled
-from sparkwright.session import read_table, run_folder
+from sparkwright.session import read_table, run_folder, table_path
 from sparkwright.streaming import delivery, ingest, state, wordcount
 from sparkwright.streaming.sources import file_records, text_files
 
@@ -23,11 +23,21 @@ WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, n bi
 WINDOW_KEY = ["window_start", "word"]
 
 
+def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's records as a stream, whether their table is a single file or a
+    folder of part files."""
+    table = table_path(data_dir, "topic_records")
+    fs, path = store.file_system(spark, table)
+    if fs.getFileStatus(path).isDirectory():
+        return file_records(spark, table, "*")
+    return file_records(spark, data_dir, path.getName())
+
+
 def ingest_topic_records(spark: SparkSession, data_dir: str) -> ingest.IngestPaths:
     """Ingest the record files of ``data_dir`` into a fresh stored table."""
     base = run_folder(spark, "topic_ingest")
     paths = ingest.IngestPaths(f"{base}/table", f"{base}/audit", f"{base}/checkpoint")
-    ingest.run_ingest(file_records(spark, data_dir, "topic_records.parquet"), paths)
+    ingest.run_ingest(topic_records(spark, data_dir), paths)
     return paths
 
 
@@ -107,8 +117,7 @@ def stream_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost, redelivered and late records per partition of the log, counted while
     it is read, copies included. Missing ranges are reported as they appear."""
-    records = file_records(spark, data_dir, "topic_records.parquet")
-    return delivery.watch_delivery(records, run_folder(spark, "delivery_audit"))
+    return delivery.watch_delivery(topic_records(spark, data_dir), run_folder(spark, "delivery_audit"))
 
 
 STREAM_DELIVERY_AUDIT_SQL = """

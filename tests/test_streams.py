@@ -4,6 +4,8 @@ batching, restarts and replays."""
 from __future__ import annotations
 
 import os
+import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkwright.operators import store
 from sparkwright.plans import streams
 from sparkwright.streaming import ingest, wordcount
-from sparkwright.streaming.sources import file_records
+from sparkwright.streaming.sources import RECORD_SCHEMA, file_records
 from tests.oracle import assert_same_rows
 
 ORACLE_CASES = [
@@ -32,6 +34,39 @@ def test_stream_jobs_match_sql(spark, data_root, folder, job, sql):
     assert_same_rows(job(spark, d), d, sql)
 
 
+@pytest.fixture(scope="module")
+def layouts(spark, sf_dir):
+    """The same records as a single file and as a folder of part files."""
+    base = tempfile.mkdtemp(prefix="sparkwright-layouts-")
+    # Made-up records; offsets 7 to 9 of each partition are missing.
+    rows = [
+        (f"k{o % 3}".encode(), f"w{o % 4} w{p} x".encode(), "wordfeed", p, o, datetime(2024, 5, 1, 12, 0, 3 * o))
+        for p in range(2) for o in range(16) if not 7 <= o < 10
+    ]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    for name in ("file", "parts"):
+        os.makedirs(f"{base}/{name}")
+        os.symlink(f"{sf_dir}/labeled_lines.parquet", f"{base}/{name}/labeled_lines.parquet")
+    records.repartition(3).write.parquet(f"{base}/parts/topic_records.parquet")
+    records.coalesce(1).write.parquet(f"{base}/written")
+    os.link(_files(f"{base}/written")[0], f"{base}/file/topic_records.parquet")
+    return f"{base}/file", f"{base}/parts"
+
+
+def assert_layouts_agree(spark, layouts, job):
+    """``job`` finds the same rows in a single file and in part files."""
+    one, parts = (sorted(map(str, job(spark, folder).collect())) for folder in layouts)
+    assert one == parts and one
+
+
+def test_keyed_state_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.stream_keyed_state)
+
+
+def test_delivery_audit_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.stream_delivery_audit)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
