@@ -71,6 +71,10 @@ def test_tumbling_counts_of_part_files(spark, layouts):
     assert_layouts_agree(spark, layouts, streams.stream_batch_word_count)
 
 
+def test_streamed_gaps_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.stream_offset_gaps)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
