@@ -83,6 +83,10 @@ def test_sliding_counts_of_part_files(spark, layouts):
     assert_layouts_agree(spark, layouts, streams.stream_sliding_word_count)
 
 
+def test_top_words_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.stream_window_top_words)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
