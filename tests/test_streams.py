@@ -87,6 +87,10 @@ def test_top_words_of_part_files(spark, layouts):
     assert_layouts_agree(spark, layouts, streams.stream_window_top_words)
 
 
+def test_text_scores_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.stream_text_classify)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
