@@ -91,6 +91,10 @@ def test_text_scores_of_part_files(spark, layouts):
     assert_layouts_agree(spark, layouts, streams.stream_text_classify)
 
 
+def test_ingested_records_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.topic_dedup_ingest)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
