@@ -95,6 +95,10 @@ def test_ingested_records_of_part_files(spark, layouts):
     assert_layouts_agree(spark, layouts, streams.topic_dedup_ingest)
 
 
+def test_offset_gaps_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.topic_offset_gaps)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
