@@ -99,6 +99,10 @@ def test_offset_gaps_of_part_files(spark, layouts):
     assert_layouts_agree(spark, layouts, streams.topic_offset_gaps)
 
 
+def test_partition_offsets_of_part_files(spark, layouts):
+    assert_layouts_agree(spark, layouts, streams.topic_partition_offsets)
+
+
 def _split_records(spark, sf_dir, folder, parts):
     """Write the records as ``parts`` files; the last file repeats a slice of
     the first, as a redelivery would."""
