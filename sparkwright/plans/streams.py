@@ -250,36 +250,56 @@ FROM r GROUP BY ALL
 """
 
 
-def file_batch_word_count(spark: SparkSession, watch_folder: str) -> DataFrame:
-    """Watch ``watch_folder`` (one ``file_name=<name>`` folder per text file)
-    and count each newly arriving file's words as its own batch; progress is
-    kept in a checkpoint so a finished file is never counted again. Returns
-    the per-file counts stored so far."""
+def file_batch_word_count(spark: SparkSession, *watch_folders: str) -> DataFrame:
+    """Watch ``watch_folders`` (in each, one ``file_name=<name>`` folder per text
+    file) and count each newly arriving file's words as its own batch; progress
+    is kept in a checkpoint so a finished file is never counted again. Returns
+    the per-file counts stored so far.
+
+    Every folder has a stream of its own and they run side by side, since a
+    batch of one file leaves most of a cluster idle."""
     base = run_folder(spark, "file_batches")
-    lines = text_files(spark, watch_folder, max_files_per_trigger=1)
-    wordcount.run_file_batch_counts(lines, f"{base}/counts", f"{base}/checkpoint")
+    queries = [
+        wordcount.start_file_batch_counts(
+            text_files(spark, folder, 1, "value string, file_name string"), f"{base}/counts/stream={i}", f"{base}/checkpoints/{i}"
+        )
+        for i, folder in enumerate(watch_folders)
+    ]
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
     stored = spark.read.schema("file_name string, word string, n bigint").parquet(f"{base}/counts")
     # A file split over several batches (several part files) adds up.
     return stored.groupBy("file_name", "word").agg(F.sum("n").alias("n"))
 
 
-def write_text_files(spark: SparkSession, data_dir: str) -> str:
-    """One text file per ``file_name`` of ``text_lines``, lines in line order."""
+#: Folders that text files are dealt to, each watched by a stream.
+WATCHED_FOLDERS = 8
+
+
+def write_text_files(spark: SparkSession, data_dir: str) -> list[str]:
+    """One text file per ``file_name`` of ``text_lines``, lines in line order.
+    Returns the folders that the files are dealt to."""
     folder = run_folder(spark, "text_files")
     (
         read_table(spark, data_dir, "text_lines")
         .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "value")
-        .write.partitionBy("file_name")
+        .withColumn("watched", F.pmod(F.hash("file_name"), F.lit(WATCHED_FOLDERS)))
+        .sortWithinPartitions("watched", "file_name", "line_no")
+        .select("watched", "file_name", "value")
+        .write.partitionBy("watched", "file_name")
         .text(folder)
     )
-    return folder
+    fs, path = store.file_system(spark, folder)
+    return [status.getPath().toString() for status in fs.listStatus(path) if status.isDirectory()]
 
 
 def text_lines_batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_batch_word_count`` of the files that ``text_lines`` came from."""
-    return file_batch_word_count(spark, write_text_files(spark, data_dir))
+    return file_batch_word_count(spark, *write_text_files(spark, data_dir))
 
 
 FILE_BATCH_WORD_COUNT_SQL = """

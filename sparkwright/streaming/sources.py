@@ -50,11 +50,16 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
-def text_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def text_files(
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1, schema: str | None = None
+) -> DataFrame:
     """Lines of text files arriving in ``folder`` (partition folders such as
-    ``file_name=...`` become columns); by default one new file per batch.
+    ``file_name=...`` become columns, of the types in ``schema`` or else as their
+    values look); by default one new file per batch.
     Only a line feed ends a line, so carriage returns stay in the text."""
     reader = spark.readStream.format("text").option("lineSep", "\n")
+    if schema:
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)

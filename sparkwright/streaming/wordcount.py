@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from sparkwright.functions.text import space_tokens
 from sparkwright.operators import store
@@ -115,12 +116,12 @@ def file_batch_counts_writer(folder: str):
     return write
 
 
-def run_file_batch_counts(lines: DataFrame, folder: str, checkpoint: str) -> None:
-    """Count each arriving file's words as its own batch."""
-    query = (
+def start_file_batch_counts(lines: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Start to count each arriving file's words as its own batch; the query ends
+    after the files present."""
+    return (
         lines.writeStream.foreachBatch(file_batch_counts_writer(folder))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()

@@ -211,6 +211,20 @@ def test_file_batches_count_each_file_once(spark, scratch):
     assert got == {("a.txt", "x"): 2, ("a.txt", "y"): 1, ("a.txt", "z\r"): 1, ("b.txt", "y"): 1}
 
 
+def test_watched_folders_are_counted_side_by_side(spark, scratch):
+    # Made-up text files in two folders; a name of digits only stays text.
+    for folder, name, text in [("one", "007", "x y x\n"), ("two", "b.txt", "y\n"), ("two", "c.txt", "y y\n")]:
+        d = os.path.join(scratch, folder, f"file_name={name}")
+        os.makedirs(d)
+        with open(os.path.join(d, "part-0.txt"), "w") as fh:
+            fh.write(text)
+    counts = streams.file_batch_word_count(spark, *(os.path.join(scratch, f) for f in ("one", "two")))
+    assert sorted(map(tuple, counts.collect())) == [("007", "x", 2), ("007", "y", 1), ("b.txt", "y", 1), ("c.txt", "y", 2)]
+    # Each file is a batch of its own.
+    batches = {f.split("/counts/")[1].rsplit("/", 1)[0] for f in counts.inputFiles()}
+    assert batches == {"stream=0/batch=0", "stream=1/batch=0", "stream=1/batch=1"}
+
+
 def test_offset_gaps_on_made_up_offsets(spark):
     # Made-up stored offsets for the test: gaps 3..4 and 8 in partition 0.
     rows = [("t", 0, o) for o in (1, 2, 5, 6, 7, 9)] + [("t", 1, o) for o in (10, 11)]
