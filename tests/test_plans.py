@@ -4,7 +4,9 @@ before its shuffle."""
 
 from __future__ import annotations
 
-from sparkwright.operators.text import word_counts
+from pyspark.sql import functions as F
+
+from sparkwright.operators.text import row_term_counts, word_counts
 from sparkwright.plans import ratings, records, text
 from sparkwright.session import read_table
 
@@ -39,3 +41,10 @@ def test_clean_rating_predicates_reach_the_scan(spark, sf_dir):
     # The plan text cuts long filter lists short; the first range bound shows.
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(movie_id), IsNotNull(rating)" in plan
     assert "GreaterThanOrEqual(rating,0.5)" in plan
+
+
+def test_terms_of_a_line_are_built_once(spark, sf_dir):
+    lines = read_table(spark, sf_dir, "text_lines")
+    counts = row_term_counts(lines, F.split("value", " "), ["file_name", "line_no"])
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(value") == 1

@@ -12,6 +12,7 @@ from sparkwright.functions.text import (
     whitespace_tokens,
     word_char_tokens,
 )
+from sparkwright.operators.text import row_term_counts
 from sparkwright.plans import text
 from tests.oracle import assert_same_rows
 
@@ -75,6 +76,15 @@ def test_hashed_tf_counts_collisions(spark, sf_dir):
     assert out.groupBy("file_name", "line_no", "bucket").count().where("count > 1").count() == 0
 
 
+def test_term_counts_of_odd_rows(spark):
+    rows = [(1, ["b", "a", "b"]), (1, ["b", "a", "b"]), (2, []), (3, None), (None, ["c"])]
+    df = spark.createDataFrame(rows, "k int, terms array<string>")
+    counts = row_term_counts(df, F.col("terms"), ["k"]).collect()
+    assert sorted(map(tuple, counts), key=str) == [
+        (1, "a", 1), (1, "a", 1), (1, "b", 2), (1, "b", 2), (None, "c", 1)
+    ]
+
+
 def test_word_count_job_reads_a_folder(spark, scratch):
     import os
 
