line_hashed_tf: strip and split each line once when tokenising

Symptom: after its terms were sorted once only, line_hashed_tf still took 700 CPU seconds per GB of input on 420,000 lines.
Evidence: the whitespace tokeniser lower-cased a line three times and ran its trailing-whitespace pattern twice, a pattern that takes time in the square of a run of blanks inside a line.
Fix: whitespace_tokens trims with rtrim, in time proportional to the line, and tells lines of only whitespace by a pattern that stops at the first other character.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 293 -> 187 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1131 -> 528 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 279 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # The six characters Java's ``\s`` matches: space, tab, line feed, vertical
 # tab, form feed and carriage return.
-WHITESPACE_CLASS = "[ \\t\\n\\x0B\\f\\r]"
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,13 +33,10 @@ def whitespace_tokens(c: str | Column) -> Column:
     empty line gives one empty token and a line of only whitespace gives none.
     This is the ``Tokenizer`` rule of ``pyspark.ml``, as a SQL expression.
     """
-    lowered = F.lower(_col(c))
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+\\z", "")
-    return (
-        F.when(lowered == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, WHITESPACE_CLASS))
-    )
+    stripped = F.rtrim(F.lower(_col(c)), F.lit(WHITESPACE))
+    return F.when(
+        _col(c).rlike("\\A\\s+\\z"), F.array().cast("array<string>")
+    ).otherwise(F.split(stripped, "\\s"))
 
 
 def whitespace_terms(c: str | Column) -> Column:

@@ -17,6 +17,14 @@ def test_trailing_unicode_line_end_is_a_token(spark):
     ]
 
 
+def test_lines_of_whitespace_and_missing_lines(spark):
+    texts = [None, "\t\n\x0b\f\r ", "A\x0b \fb \x0b\t", "\u00a0", "a\u2003 "]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, value string").orderBy("k")
+    assert [r[0] for r in rows.select(whitespace_tokens("value")).collect()] == [
+        None, [], ["a", "", "", "b"], ["\u00a0"], ["a\u2003"],
+    ]
+
+
 def test_score_and_training_lines_with_odd_ends(spark):
     # Made-up lines: a carriage return is a field of its own behind a comma,
     # and type suffixes do not make a number.

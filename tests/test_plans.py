@@ -48,3 +48,8 @@ def test_terms_of_a_line_are_built_once(spark, sf_dir):
     counts = row_term_counts(lines, F.split("value", " "), ["file_name", "line_no"])
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("split(value") == 1
+
+
+def test_hashed_terms_read_each_line_once(spark, sf_dir):
+    plan = text.line_hashed_tf(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("lower(value") == 1
