line_tf_idf: split words at Java's own non-word class

Symptom: weighting the terms of 420,000 lines took 1,604 CPU seconds per GB of input, nearly all of it in the JVM.
Evidence: splitting at [^a-z0-9_] took 28 CPU seconds for those lines in a run of its own, and splitting at \W took 4; Java tests a class of ranges one range at a time and looks \W up in a table.
Fix: word_char_tokens splits the lower-cased text at \W, which matches the same characters there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1041 -> 262 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6017 -> 1057 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 134 -> 31 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1026 -> 268 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -48,9 +48,10 @@ def word_char_tokens(c: str | Column) -> Column:
     """Lower-case, split at every character that is not an ASCII letter, digit
     or underscore, and drop empty tokens (``RegexTokenizer`` with ``\\W``).
 
-    Non-ASCII letters separate tokens: ``über`` gives ``ber``.
+    Non-ASCII letters separate tokens: ``über`` gives ``ber``. Java looks
+    ``\\W`` up in a table, several times faster than a class of letter ranges.
     """
-    return F.filter(F.split(F.lower(_col(c)), "[^a-z0-9_]"), lambda t: t != "")
+    return F.filter(F.split(F.lower(_col(c)), "\\W"), lambda t: t != "")
 
 
 def adjacent_pairs(tokens: str | Column) -> Column:

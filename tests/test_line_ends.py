@@ -3,9 +3,11 @@ final line terminator."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from sparkwright.functions.text import whitespace_tokens
+from sparkwright.functions.text import whitespace_tokens, word_char_tokens
 from sparkwright.plans import labeled
 
 
@@ -25,6 +27,17 @@ def test_lines_of_whitespace_and_missing_lines(spark):
     ]
 
 
+def test_only_ascii_letters_digits_and_underscores_make_words(spark):
+    # The Kelvin sign lower-cases to an ASCII k, so it is part of a word.
+    singles = [chr(i) for i in range(0x180)] + ["\u212a", "\u2003", "\U0001f600"]
+    rows = spark.createDataFrame([(f"x{c}Y",) for c in [*singles, ""]] + [(None,)], "value string")
+    got = {r.value: r.w for r in rows.select("value", word_char_tokens("value").alias("w")).collect()}
+    for value, words in got.items():
+        if value is not None:
+            assert words == [w for w in re.split("[^a-z0-9_]", value.lower()) if w], ascii(value)
+    assert got["x\u212aY"] == ["xky"] and got[None] is None
+
+
 def test_score_and_training_lines_with_odd_ends(spark):
     # Made-up lines: a carriage return is a field of its own behind a comma,
     # and type suffixes do not make a number.
