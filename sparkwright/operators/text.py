line_tf_idf: count document frequencies from each line's distinct terms

Symptom: after the cheaper word split, line_tf_idf took 1,273 CPU seconds per GB of input on 420,000 lines.
Evidence: a quarter of that went into the table of document frequencies, which sorted every line and counted each term in it, though it only needs to know which terms a line has.
Fix: the frequencies are counted over array_distinct of each line's terms; the term counts themselves are built once, for the weights.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1041 -> 262 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 53 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 6017 -> 1057 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 134 -> 31 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1026 -> 268 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -90,8 +90,9 @@ def tf_idf(rows: DataFrame, terms: Column, keep: list[str]) -> DataFrame:
     which it can't when an aggregation feeds the join directly.
     """
     counted = row_term_counts(rows, terms, keep, "term", "tf")
+    present = rows.select(F.explode(F.array_distinct(terms)).alias("term"))
     doc_freq = stored(
-        counted.groupBy("term").agg(F.count(F.lit(1)).alias("__df")), "document-frequencies"
+        present.groupBy("term").agg(F.count(F.lit(1)).alias("__df")), "document-frequencies"
     )
     n_rows = rows.select(F.count(F.lit(1))).scalar()
     return counted.join(doc_freq, "term").select(

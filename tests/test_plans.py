@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from sparkwright.operators import text as text_operators
 from sparkwright.operators.text import row_term_counts, word_counts
 from sparkwright.plans import ratings, records, text
 from sparkwright.session import read_table
@@ -53,3 +54,12 @@ def test_terms_of_a_line_are_built_once(spark, sf_dir):
 def test_hashed_terms_read_each_line_once(spark, sf_dir):
     plan = text.line_hashed_tf(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("lower(value") == 1
+
+
+def test_document_frequencies_do_not_sort_lines(spark, sf_dir, monkeypatch):
+    plans, store = [], text_operators.stored
+    monkeypatch.setattr(
+        text_operators, "stored", lambda df, name: plans.append(_plan(df)) or store(df, name)
+    )
+    text.line_tf_idf(spark, sf_dir)
+    assert "array_distinct" in plans[0] and "sort_array" not in plans[0]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from sparkwright.functions.text import (
     whitespace_tokens,
     word_char_tokens,
 )
-from sparkwright.operators.text import row_term_counts
+from sparkwright.operators.text import row_term_counts, tf_idf
 from sparkwright.plans import text
 from tests.oracle import assert_same_rows
 
@@ -85,6 +87,17 @@ def test_term_counts_of_odd_rows(spark):
     ]
 
 
+def test_tf_idf_of_missing_texts_and_repeated_rows(spark):
+    rows = [(1, "a b a"), (1, "a b a"), (2, None), (None, "c a"), (3, "")]
+    df = spark.createDataFrame(rows, "k int, value string")
+    weighted = tf_idf(df, word_char_tokens("value"), ["k"]).collect()
+    a, b, c = (math.log(6 / (n + 1)) for n in (3, 2, 1))
+    expected = [(1, "a", 2, 2 * a), (1, "b", 1, b)] * 2 + [(None, "a", 1, a), (None, "c", 1, c)]
+    got = sorted(map(tuple, weighted), key=str)
+    assert [r[:3] for r in got] == [r[:3] for r in sorted(expected, key=str)]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in sorted(expected, key=str)])
+
+
 def test_word_count_job_reads_a_folder(spark, scratch):
     import os
 
