op8_nearest_embeddings: search blocks for batches of queries

Symptom: finding the best inner products of 1,026 queries among 51,282 vectors took 1,042 and 1,065 CPU seconds per GB of input in two runs, 838 and 911 of them in Python.
Evidence: every query copied the block's vectors and features for itself, converted the vectors to floating point again and sorted all scores of the survivors to keep five.
Fix: eight queries at a time share the bounds and exact products of a block as matrix products, and only scores up to the fifth best are sorted; the slack of the bounds now covers rounding for integer components in the tens of millions, where right answers could be dropped.
Effect: at 0.6 GB of input CPU 142 -> 118 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 7022 -> 860 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 610 -> 66 s, peak JVM execution memory of a task 147 -> 147 MB; with hot keys, at 0.6 GB of input CPU 131 -> 95 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,9 +4,10 @@ Cut two vectors into the same segments. With the mean m and deviation s of
 each segment of length n, their squared distance is at least the sum of
 n((m1-m2)^2 + (s1-s2)^2), so their inner product is at most the sum of
 n(m1 m2 + s1 s2). Few segments give a cheap, loose bound and more segments a
-tighter one. A query passes over a block of candidates from coarse to fine,
-drops those whose bound is below its k-th best score so far, and computes exact
-products for the survivors only.
+tighter one. A batch of queries passes over a block of candidates from coarse to
+fine, drops those whose bounds are below the k-th best score so far of every query
+of the batch, and computes exact products for the survivors only. Bounds and
+products of a batch are matrix products, so a block is read once per batch.
 
 Queries and candidates are dealt into blocks, and every pair of blocks is one
 group of bounded size. Each group reports k rows per query, which are ranked
@@ -27,9 +28,13 @@ from sparkwright.operators.layout import stored
 #: blocks, so that several tasks share the work.
 BLOCK_ROWS = 16_384
 LEAST_BLOCKS = 32
+#: Queries in a batch. Beside the block, a batch holds a few matrices with this many
+#: numbers per candidate.
+BATCH_QUERIES = 8
 #: Segments per level, coarse to fine.
 LEVELS = (1, 4, 16)
-#: Relative slack that keeps rounding from tightening a bound.
+#: Slack that keeps rounding from tightening a bound, as a share of the largest
+#: product that vectors of these lengths can have.
 SLACK = 1e-9
 
 
@@ -53,12 +58,22 @@ def segment_features(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([means * sizes, deviations * sizes], axis=1)
 
 
-def exact_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Integer inner products; floating point is used only where it is exact."""
-    largest = np.abs(vectors).max(initial=0) * np.abs(query).max(initial=0)
-    if float(largest) * len(query) < 2**53:
-        return (vectors.astype(float) @ query.astype(float)).astype(np.int64)
-    return vectors @ query
+def exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """The type that gives exact inner products: floating point, which is faster,
+    where the numbers are small enough for it."""
+    largest = [max(float(x.max(initial=0)), -float(x.min(initial=0))) for x in (queries, vectors)]
+    return float if largest[0] * largest[1] * queries.shape[1] < 2**53 else np.int64
+
+
+def least_scores(bounds: np.ndarray, own: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """A score that ``k`` candidates of each query reach: the least among those with
+    the highest ``bounds``, or minus infinity where a query has fewer partners."""
+    if len(vectors) <= k:
+        return np.full(len(queries), -np.inf)
+    bounds[own] = -np.inf
+    likely = np.argpartition(bounds, -k, axis=1)[:, -k:]
+    scores = (vectors[likely] * queries[:, None]).sum(axis=2)
+    return np.where(np.take_along_axis(own, likely, axis=1), -np.inf, scores).min(axis=1)
 
 
 def best_of_block(
@@ -66,20 +81,30 @@ def best_of_block(
 ) -> pd.DataFrame:
     """The ``k`` best candidates of each query, ties to the smaller id."""
     order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], vectors[order]
+    number = exact_type(queries, vectors)
+    ids, vectors = ids[order], vectors[order].astype(number)
     levels = [(segment_features(queries, n), segment_features(vectors, n)) for n in LEVELS]
+    # The features of a vector are as long as the vector.
+    query_lengths, lengths = (np.linalg.norm(side, axis=1) for side in levels[0])
+    slack = SLACK * query_lengths * lengths.max(initial=0) + 1e-3
     found: list[tuple[np.ndarray, ...]] = []
-    for row, (query_id, query) in enumerate(zip(query_ids, queries)):
-        live = np.flatnonzero(ids != query_id)
-        first = levels[0][1][live] @ levels[0][0][row]
-        likely = live[np.argpartition(-first, k)[:k]] if len(live) > k else live
-        floor = exact_products(vectors[likely], query).min(initial=2**62) if len(likely) else 0
+    for start in range(0, len(queries), BATCH_QUERIES):
+        batch = slice(start, start + BATCH_QUERIES)
+        asking = queries[batch].astype(number)
+        own = query_ids[batch, None] == ids
+        floor = least_scores(levels[0][0][batch] @ levels[0][1].T, own, asking, vectors, k) - slack[batch]
+        live = np.arange(len(ids))
         for query_side, candidate_side in levels:
-            bound = candidate_side[live] @ query_side[row]
-            live = live[bound + SLACK * np.abs(bound) + 1e-3 >= floor]
-        scores = exact_products(vectors[live], query)
-        top = np.lexsort((ids[live], -scores))[:k]
-        found.append((np.full(len(top), query_id), ids[live][top], scores[top]))
+            bounds = query_side[batch] @ candidate_side[live].T
+            live = live[(bounds >= floor[:, None]).any(axis=0)]
+        products = (asking @ vectors[live].T).astype(np.int64)
+        for query_id, scores, partner in zip(query_ids[batch], products, ~own[:, live]):
+            partners, scores = ids[live[partner]], scores[partner]
+            if len(scores) > k:
+                high = scores >= np.partition(scores, -k)[-k]
+                partners, scores = partners[high], scores[high]
+            top = np.argsort(-scores, kind="stable")[:k]
+            found.append((np.full(len(top), query_id), partners[top], scores[top]))
     columns = [np.concatenate(x) for x in zip(*found)] or [np.empty(0, np.int64)] * 3
     return pd.DataFrame(dict(zip(["query_id", "id", "score"], columns)))
 

@@ -166,6 +166,23 @@ def test_digest_collisions_are_told_apart(spark, monkeypatch):
     assert [k if k < 0 else table.rule(k) for k in table.find([b"c.d/", b"a.b/", b"e.f/"])] == [b"c.d/", b"a.b/", -1]
 
 
+def best_by_brute_force(query_ids, queries, ids, vectors, k):
+    for query_id, scores in zip(query_ids, queries @ vectors.T):
+        partners = sorted((-score, i) for score, i in zip(scores.tolist(), ids.tolist()) if i != query_id)
+        yield from ([query_id, i, -score] for score, i in partners[:k])
+
+
+def test_best_of_block_with_repeated_ids_and_few_or_large_vectors():
+    draw = np.random.default_rng(3)
+    for size in (1, 10**7, 10**8):
+        for candidates in (*range(12), 60) * 20:
+            ids, query_ids = draw.integers(0, 12, candidates), draw.integers(0, 12, 30)
+            width = int(draw.integers(1, 20))
+            vectors, queries = (size * draw.integers(-3, 4, (n, width)) for n in (candidates, 30))
+            found = nearest.best_of_block(query_ids, queries, ids, vectors, 5)
+            assert found.values.tolist() == [*best_by_brute_force(query_ids, queries, ids, vectors, 5)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(400, 24)).round(2)
